@@ -46,4 +46,4 @@ def shorten(c, width: int, marker: str = "...") -> Column:
 def zero_padded(c, digits: int) -> Column:
     """A whole number in decimal, left-padded with zeros to at least ``digits`` (never cut)."""
     c = _col(c)
-    return F.format_string(f"%0{digits}d", c)
+    return F.when(c.isNotNull(), F.format_string(f"%0{digits}d", c))
