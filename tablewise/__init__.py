@@ -12,3 +12,11 @@ The package is organised by layer:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few Arrow-batched helpers run in Python workers. Pickling this package's functions by value
+# lets executors run them without the package being installed on every node.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
