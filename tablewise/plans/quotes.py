@@ -150,14 +150,15 @@ def quote_latest_bars(spark: SparkSession, folder: str, n: int = 5) -> DataFrame
                          "volume", "adj_close")
 
 
-SORTED_EXPORT_ORDER = [F.col("high").asc(), F.col("symbol").asc(), F.col("trade_date").asc()]
+def sorted_export_order() -> list[F.Column]:
+    return [F.col("high").asc(), F.col("symbol").asc(), F.col("trade_date").asc()]
 
 
 def quote_sorted_positions(spark: SparkSession, folder: str) -> DataFrame:
     """All valid bars in one global order (high, symbol, trade_date) with 1-based positions; the
     partitions of the result are that order, so writing it gives ordered files."""
     bars = _bars(spark, folder).select("symbol", "trade_date", "high")
-    return global_positions(spark, bars, SORTED_EXPORT_ORDER)
+    return global_positions(spark, bars, sorted_export_order())
 
 
 def quote_sorted_export(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
