@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _lower_series(a: np.ndarray, x: np.ndarray, iterations: int = 500) -> np.ndarray:
@@ -77,7 +78,7 @@ def chi2_upper_tail(statistic: np.ndarray, dof: np.ndarray) -> np.ndarray:
     return out
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     """Arrow-batched p-value column over a table with one row per test."""
     return pd.Series(chi2_upper_tail(statistic.to_numpy(float), dof.to_numpy(float)))

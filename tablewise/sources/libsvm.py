@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
 from .loading import Loaded, persisted
@@ -76,7 +77,7 @@ def parse_lines(lines: DataFrame, widths: dict[str, int] | None = None) -> DataF
     return split_lines(lines, widths).clean
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _scatter(size: pd.Series, indices: pd.Series, values: pd.Series) -> pd.Series:
     out = []
     for n, idx, vals in zip(size.to_numpy(), indices, values):
