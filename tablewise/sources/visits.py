@@ -20,14 +20,18 @@ def visit_reject_reason() -> F.Column:
             .when(clicked.isNull() | ~clicked.isin(0, 1), "clicked_on_ad not 0 or 1"))
 
 
+def tidy_text(rows: DataFrame) -> DataFrame:
+    """Trimmed text (empty -> NULL) and canonical country spelling; a narrow projection."""
+    return rows.withColumns({
+        "ad_topic_line": strip_to_null("ad_topic_line"),
+        "city": strip_to_null("city"),
+        "country": capitalize_first(strip_to_null("country")),
+    })
+
+
 def tidy_visits(raw: DataFrame) -> DataFrame:
     """One row per visit_id with trimmed text and canonical country spelling."""
-    return (raw.dropDuplicates(["visit_id"])
-            .withColumns({
-                "ad_topic_line": strip_to_null("ad_topic_line"),
-                "city": strip_to_null("city"),
-                "country": capitalize_first(strip_to_null("country")),
-            }))
+    return tidy_text(raw.dropDuplicates(["visit_id"]))
 
 
 def split_visits(raw: DataFrame) -> Loaded:
