@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c) -> Column:
@@ -13,8 +13,16 @@ def _col(c) -> Column:
 
 
 def utc_wall_clock(ts) -> Column:
-    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ (independent of the session zone)."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ.
+
+    Built from epoch microseconds by interval arithmetic, so neither the session time zone nor
+    its daylight-saving overlaps (where a local wall time is ambiguous) can shift it."""
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / F.lit(MICROS_PER_DAY))
+    rest = (micros - days * F.lit(MICROS_PER_DAY)).cast("decimal(18,0)") / F.lit(1_000_000)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0),
+                                      rest.cast("decimal(18,6)"))
 
 
 def utc_hour(ts) -> Column:

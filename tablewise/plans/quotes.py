@@ -14,6 +14,7 @@ from ..functions.stats import safe_corr, share
 from ..functions.time import calendar_parts
 from ..operators.ordering import global_positions, top_per_group
 from ..operators.series import record_breaks, record_flags
+from ..operators.summary import vector_summary
 from ..sources.quotes import distinct_bars, valid_bar_rows, valid_bars
 from ..sources.tables import read_table
 
@@ -171,22 +172,14 @@ def quote_sorted_export(spark: SparkSession, folder: str, out_path: str | None =
 
 
 def volume_weighted_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Volume-weighted mean and weighted (reliability) variance of the close per symbol.
-
-    One aggregation per symbol; Spark ML's Summarizer keeps a weighted running mean and M2 per
-    partial aggregate, so the variance avoids the cancellation of a sum-of-squares formula. With a
-    single bar the denominator sum(w) - sum(w^2)/sum(w) is 0 and the variance is NULL."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
-
+    """Volume-weighted mean and weighted (reliability) variance of the close per symbol, in one
+    numerically stable aggregation (see ``operators.summary``); NULL variance for one bar."""
     bars = _bars(spark, folder).filter(F.col("volume") > 0)
-    summary = Summarizer.metrics("mean", "variance").summary(
-        array_to_vector(F.array(F.col("close"))), F.col("volume").cast("double"))
-    return (bars.groupBy("symbol").agg(
-        F.count("*").alias("bars"), F.sum("volume").alias("total_volume"), summary.alias("s"))
-        .select("symbol", "bars", "total_volume",
-                vector_to_array("s.mean")[0].alias("vw_mean_close"),
-                F.when(F.col("bars") > 1, vector_to_array("s.variance")[0]).alias("vw_var_close")))
+    summary = vector_summary(bars, ["close"], weight="volume", by=["symbol"])
+    return summary.select("symbol", F.col("n").alias("bars"),
+                          F.col("weight_sum").cast("bigint").alias("total_volume"),
+                          F.col("mean").alias("vw_mean_close"),
+                          F.col("variance").alias("vw_var_close"))
 
 
 def symbol_year_dashboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,7 @@ SELECT {key}{'count(*) AS n_rows, ' if group else ''}count(amount) AS n_amounts,
        any_value(sqrt(c.m2 / c.n)) AS stddev_pop,
        any_value(CASE WHEN c.m2 <> 0 THEN sqrt(c.n) * c.m3 / power(c.m2, 1.5) END) AS skewness,
        any_value(CASE WHEN c.m2 <> 0 THEN c.n * c.m4 / (c.m2 * c.m2) - 3 END) AS kurtosis,
-       arg_min(amount, sale_id) AS first_amount, arg_max(amount, sale_id) AS last_amount
+       arg_min_null(amount, sale_id) AS first_amount, arg_max_null(amount, sale_id) AS last_amount
 FROM s JOIN c {join} {by}
 """
 
