@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
@@ -40,10 +41,24 @@ def indexed_tree_pipeline(estimator, label: str = "label", features: str = "feat
     return Pipeline(stages=[label_indexer, feature_indexer, estimator])
 
 
+def fit_persisted(estimator, train: DataFrame, columns: Sequence[str] | None = None):
+    """Fit ``estimator`` (or a pipeline) with its input persisted for the fit's passes only.
+
+    Every indexer fit and every tree level or solver iteration reads the training rows again;
+    without this each pass would re-read and re-parse the source."""
+    data = train.select(*columns) if columns else train
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_indexed_tree(train: DataFrame, estimator, label: str = "label",
                      features: str = "features", max_categories: int = 4) -> PipelineModel:
     """Fit indexers and a tree model on ``train``, then append the index-to-label decoder."""
-    fitted = indexed_tree_pipeline(estimator, label, features, max_categories).fit(train)
+    fitted = fit_persisted(indexed_tree_pipeline(estimator, label, features, max_categories),
+                           train, [label, features])
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_text",
                             labels=fitted.stages[0].labels)
     return PipelineModel(stages=[*fitted.stages, decoder])

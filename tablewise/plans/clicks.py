@@ -26,7 +26,8 @@ def fit_click_model(spark: SparkSession, folder: str) -> tuple[LogisticRegressio
     """Fit on the training visits (intercept, no regularisation, up to 100 iterations); returns the
     model, whose weights follow CLICK_FEATURES, and the test rows."""
     data = click_vectors(spark, folder)
-    model = classify.logistic().fit(data.filter(F.col("split") == "train"))
+    model = classify.fit_persisted(classify.logistic(), data.filter(F.col("split") == "train"),
+                                   ["label", "features"])
     return model, data.filter(F.col("split") == "test")
 
 

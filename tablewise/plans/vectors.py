@@ -144,14 +144,14 @@ def tree_node_export(spark: SparkSession, folder: str) -> DataFrame:
 def perceptron_classifier_training(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-forward network 4-5-4-3 on the three-class vectors (60/40 split)."""
     train, test = _train_test(spark, folder, "three_class", 0.6)
-    model = classify.perceptron([4, 5, 4, 3]).fit(train)
+    model = classify.fit_persisted(classify.perceptron([4, 5, 4, 3]), train, ["label", "features"])
     return model.transform(test).select("line_id", "label", "prediction")
 
 
 def linear_svm_training(spark: SparkSession, folder: str) -> DataFrame:
     """Linear SVM on all binary vectors; its 692 weights and intercept as rows."""
     data = labelled_vectors(spark, folder, "binary_sparse", 1.0)
-    model = classify.linear_svm().fit(data)
+    model = classify.fit_persisted(classify.linear_svm(), data, ["label", "features"])
     width = DATASET_WIDTHS["binary_sparse"]
     return classify.linear_terms(spark, model.coefficients.toArray(), model.intercept,
                                  [f"f{i}" for i in range(width)])
@@ -160,14 +160,14 @@ def linear_svm_training(spark: SparkSession, folder: str) -> DataFrame:
 def one_vs_rest_training(spark: SparkSession, folder: str) -> DataFrame:
     """One logistic model per class on the three-class vectors (80/20 split)."""
     train, test = _train_test(spark, folder, "three_class", 0.8)
-    model = classify.one_vs_rest().fit(train)
+    model = classify.fit_persisted(classify.one_vs_rest(), train, ["label", "features"])
     return model.transform(test).select("line_id", "label", "prediction")
 
 
 def naive_bayes_training(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on the binary vectors (70/30 split)."""
     train, test = _train_test(spark, folder, "binary_sparse", 0.7)
-    model = classify.naive_bayes().fit(train)
+    model = classify.fit_persisted(classify.naive_bayes(), train, ["label", "features"])
     return model.transform(test).select("line_id", "label", "prediction",
                                         classify.top_probability().alias("probability"))
 

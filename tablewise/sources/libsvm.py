@@ -19,9 +19,9 @@ from .tables import read_table
 # Vector width of each data set in the feature_lines table.
 DATASET_WIDTHS = {"binary_sparse": 692, "three_class": 4}
 
-NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-LABEL = rf"^{NUMBER}$"
-PAIR = rf"^\d+:{NUMBER}$"
+NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+# A whole well-formed line: a label, then 'index:value' tokens separated by white space.
+LINE = rf"^{NUMBER}(?:\s+\d+:{NUMBER})*$"
 
 
 def _width_column(widths: dict[str, int]) -> F.Column:
@@ -34,28 +34,30 @@ def _width_column(widths: dict[str, int]) -> F.Column:
 
 def flag_lines(lines: DataFrame, widths: dict[str, int] | None = None) -> DataFrame:
     """Add parse results to (line_id, dataset, line): ``skipped`` for blank and comment lines,
-    ``ok`` for well-formed ones, and label, size, indices, values."""
+    ``ok`` for well-formed ones, and label, size, indices, values.
+
+    The shape of a line is checked by one regular expression over the whole line and the
+    numbers are pulled out with ``regexp_extract_all``: both are generated code, with no
+    per-token lambda."""
     widths = widths or DATASET_WIDTHS
     text = strip_ws("line")
-    tokens = F.split(text, r"\s+")
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    parsed = lines.withColumns({
-        "_text": text,
-        "_tokens": tokens,
-        "_pairs": pairs,
-        "size": _width_column(widths),
-    }).withColumns({
-        "label": F.when(F.col("_tokens")[0].rlike(LABEL), F.col("_tokens")[0].try_cast("double")),
-        "indices": F.transform("_pairs", lambda p: F.split(p, ":")[0].try_cast("int") - 1),
-        "values": F.transform("_pairs", lambda p: F.split(p, ":")[1].try_cast("double")),
+    parsed = lines.withColumns({"_text": text, "size": _width_column(widths)}).withColumns({
+        "_shape": F.col("_text").rlike(LINE),
+        "label": F.regexp_extract("_text", r"^(\S+)", 1).try_cast("double"),
+        "indices": F.transform(
+            F.regexp_extract_all("_text", F.lit(r"\s(\d+):"), F.lit(1)).try_cast("array<int>"),
+            lambda i: i - 1),
+        "values": F.regexp_extract_all("_text", F.lit(r":(\S+)"), F.lit(1)).try_cast("array<double>"),
     })
-    finite = F.forall("values", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    ok = (F.col("size").isNotNull()
-          & F.col("label").isNotNull() & ~F.isnan("label") & (F.abs("label") < float("inf"))
-          & F.forall("_pairs", lambda p: p.rlike(PAIR))
-          & F.forall("indices", lambda i: i.isNotNull() & (i >= 0) & (i < F.col("size")))
-          & (F.col("indices") == F.array_sort(F.array_distinct("indices")))
-          & finite)
+    idx, vals = F.col("indices"), F.col("values")
+    ok = (F.col("_shape") & F.col("size").isNotNull()
+          & F.col("label").isNotNull() & (F.abs("label") < float("inf"))
+          & (F.size(F.array_compact(idx)) == F.size(idx))
+          & (F.coalesce(F.array_min(idx), F.lit(0)) >= 0)
+          & (F.coalesce(F.array_max(idx), F.lit(-1)) < F.col("size"))
+          & (idx == F.array_sort(F.array_distinct(idx)))
+          & (F.size(F.array_compact(vals)) == F.size(vals))
+          & ~F.array_contains(vals, float("inf")) & ~F.array_contains(vals, float("-inf")))
     skipped = (F.length("_text") == 0) | F.col("_text").startswith("#")
     return parsed.withColumns({"skipped": skipped, "ok": ~skipped & F.coalesce(ok, F.lit(False))})
 
