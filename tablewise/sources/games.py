@@ -14,10 +14,14 @@ def resolve_series(raw: DataFrame) -> DataFrame:
     """Per (player, game_no), the row with the largest score_id, whatever its score.
 
     Copies share a score_id and are identical, so one aggregation handles both copies and
-    re-entries; partial aggregation keeps the shuffle to one row per key and map task."""
-    latest = F.max_by(F.struct(*COLUMNS), F.col("score_id"))
-    return (raw.groupBy("player", "game_no").agg(latest.alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in COLUMNS]))
+    re-entries; partial aggregation keeps the shuffle to one row per key and map task. Each
+    column is taken by its own max_by over the fixed-width score_id, which keeps the aggregation
+    hash-based (a struct-valued max_by would force a sort-based one)."""
+    sid = F.col("score_id")
+    return (raw.groupBy("player", "game_no")
+            .agg(F.max(sid).alias("score_id"), F.max_by("score", sid).alias("score"),
+                 F.max_by("played_at", sid).alias("played_at"))
+            .select(*COLUMNS))
 
 
 def load_games(spark: SparkSession, source_folder: str, out_folder: str) -> dict[str, str]:

@@ -30,7 +30,10 @@ def tidy_text(rows: DataFrame) -> DataFrame:
 
 
 def tidy_visits(raw: DataFrame) -> DataFrame:
-    """One row per visit_id with trimmed text and canonical country spelling."""
+    """One row per visit_id with trimmed text and canonical country spelling.
+
+    De-duplicating on the key (rows sharing a visit_id are exact copies) lets Spark prune the
+    columns a query does not use before the shuffle; headlines can be thousands of characters."""
     return tidy_text(raw.dropDuplicates(["visit_id"]))
 
 
