@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.collections import sorted_keys
 from ..functions.text import slice_text, zero_padded
 from ..sources.sales import normalise_sales
 from ..sources.tables import read_table
@@ -101,8 +102,9 @@ def company_seller_maps(spark: SparkSession, folder: str) -> DataFrame:
     return (totals.groupBy("company").agg(
         entries.alias("_entries"),
         F.min_by("person", F.struct((-F.col("total")).alias("t"), F.col("person"))).alias("top_seller"))
-        .select("company", F.map_from_entries("_entries").alias("seller_totals"),
-                F.transform("_entries", lambda e: e["person"]).alias("sellers"), "top_seller"))
+        .select("company", F.map_from_entries("_entries").alias("seller_totals"), "top_seller")
+        .select("company", "seller_totals", sorted_keys("seller_totals").alias("sellers"),
+                "top_seller"))
 
 
 # Reference SQL (DuckDB) for the queries above, over a view named staff_sales.
