@@ -23,6 +23,21 @@ def order_bucket(order: str, width: int | None) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("bigint")
 
 
+def _join_on_buckets(rows: DataFrame, buckets: DataFrame, part: list[str]) -> DataFrame:
+    """Join the per-bucket table back to the rows on the (series, bucket) keys.
+
+    Null-safe equality keeps Spark from inferring an extra not-null filter on one side only;
+    with both sides built from identical plans Spark then reuses one scan and shuffle of the
+    input for the rows and for the bucket table."""
+    renamed = buckets.select(*[F.col(c).alias(f"_key_{c}") for c in part],
+                             *[c for c in buckets.columns if c not in part])
+    cond = None
+    for c in part:
+        eq = F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond, "inner").drop(*[f"_key_{c}" for c in part])
+
+
 def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
                  bucket: Column | None = None) -> DataFrame:
     """Flag each row that sets a new record high or low of ``value`` within its series.
@@ -39,28 +54,25 @@ def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
     part = by + ["_bucket"]
     before = (Window.partitionBy(*part).orderBy(order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    whole = Window.partitionBy(*part)
-    rows = rows.withColumns({
+    windowed = rows.withColumns({
         "_run_max": F.max(value).over(before),
         "_run_min": F.min(value).over(before),
-        "_bucket_max": F.max(value).over(whole),
-        "_bucket_min": F.min(value).over(whole),
     })
+    # Extremes of all earlier buckets of the series: a partial aggregation per bucket, then a
+    # window over the small table of buckets.
     earlier = (Window.partitionBy(*by).orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
-    buckets = (rows.groupBy(*part).agg(F.max("_bucket_max").alias("_bmax"),
-                                       F.min("_bucket_min").alias("_bmin"))
+    buckets = (rows.groupBy(*part).agg(F.max(value).alias("_bmax"), F.min(value).alias("_bmin"))
                .select(*part,
                        F.max("_bmax").over(earlier).alias("_prev_max"),
                        F.min("_bmin").over(earlier).alias("_prev_min")))
-    joined = rows.join(buckets, on=part, how="inner")
+    joined = _join_on_buckets(windowed, buckets, part)
     high_before = F.greatest("_prev_max", "_run_max")
     low_before = F.least("_prev_min", "_run_min")
     return (joined
             .withColumn("new_high", F.coalesce(F.col(value) > high_before, F.lit(False)))
             .withColumn("new_low", F.coalesce(F.col(value) < low_before, F.lit(False)))
-            .drop("_bucket", "_run_max", "_run_min", "_bucket_max", "_bucket_min",
-                  "_prev_max", "_prev_min"))
+            .drop("_bucket", "_run_max", "_run_min", "_prev_max", "_prev_min"))
 
 
 def record_breaks(df: DataFrame, value: str, order: str, by: Sequence[str],
@@ -82,15 +94,12 @@ def gap_runs(df: DataFrame, order: str, by: Sequence[str],
     by = list(by)
     keys = df.select(*by, order).distinct().withColumn("_bucket", order_bucket(order, bucket_width))
     part = by + ["_bucket"]
-    keys = keys.withColumns({
-        "_next": F.lead(order).over(Window.partitionBy(*part).orderBy(order)),
-        "_bucket_first": F.min(order).over(Window.partitionBy(*part)),
-    })
+    with_next = keys.withColumn("_next", F.lead(order).over(Window.partitionBy(*part).orderBy(order)))
     later = Window.partitionBy(*by).orderBy("_bucket")
-    buckets = (keys.groupBy(*part).agg(F.min("_bucket_first").alias("_bfirst"))
+    buckets = (keys.groupBy(*part).agg(F.min(order).alias("_bfirst"))
                .select(*part, F.lead("_bfirst").over(later).alias("_next_bucket_first")))
     nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_first"))
-    return (keys.join(buckets, on=part, how="inner")
+    return (_join_on_buckets(with_next, buckets, part)
             .withColumn("_nxt", nxt)
             .filter(F.col("_nxt") - F.col(order) > 1)
             .select(*by,
