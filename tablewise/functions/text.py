@@ -10,9 +10,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed from both ends of text: space, tab, new line, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, carriage returns, new lines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (a character-set trim, no regular expression)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_to_null(c) -> Column:
