@@ -4,7 +4,6 @@ cases."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablewise.operators.chisq import chi_square_long
 from tablewise.operators.evaluation import confusion

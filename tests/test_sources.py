@@ -3,7 +3,6 @@
 import datetime
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder
@@ -176,3 +175,12 @@ def test_libsvm_file_round_trip(spark, tmp_path):
     want = sorted((r["label"], tuple(r["d"])) for r in vectors.select("label", dense_array().alias("d")).collect())
     got = sorted((r["label"], tuple(float(x) for x in r["features"].toArray())) for r in back.collect())
     assert got == want
+
+
+def test_feature_line_load_writes_vectors_and_quarantine(spark, tmp_path):
+    paths = load_feature_lines(spark, folder("odd"), str(tmp_path))
+    written = spark.read.parquet(paths["clean"])
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert written.columns == ["line_id", "dataset", "label", "size", "indices", "values"]
+    assert quarantined.count() > 0 and set(quarantined.columns) >= {"line_id", "line", "reason"}
+    assert written.join(quarantined, "line_id").count() == 0
