@@ -39,7 +39,7 @@ def _join_on_buckets(rows: DataFrame, buckets: DataFrame, part: list[str]) -> Da
 
 
 def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
-                 bucket: Column | None = None) -> DataFrame:
+                 bucket: Column | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Flag each row that sets a new record high or low of ``value`` within its series.
 
     Rows are walked in ``order`` per ``by`` key. The first value sets both records and counts as
@@ -47,6 +47,10 @@ def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
     earlier one a new low; ties count as nothing. NULL values are skipped. ``bucket`` is a Column
     that grows with ``order`` inside a series (for example the year of a date) and bounds the
     work of one window task. Order keys must be unique within a series.
+
+    ``prior`` optionally gives, per series, the extremes of values that come before every row of
+    ``df`` (columns by..., prior_max, prior_min), so a series can be continued from a summary of
+    its earlier part instead of from all its rows.
     """
     by = list(by)
     rows = df.filter(F.col(value).isNotNull()).withColumn(
@@ -66,6 +70,11 @@ def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
                .select(*part,
                        F.max("_bmax").over(earlier).alias("_prev_max"),
                        F.min("_bmin").over(earlier).alias("_prev_min")))
+    if prior is not None:
+        buckets = (buckets.join(prior.select(*by, "prior_max", "prior_min"), by, "left")
+                   .withColumn("_prev_max", F.greatest("_prev_max", "prior_max"))
+                   .withColumn("_prev_min", F.least("_prev_min", "prior_min"))
+                   .drop("prior_max", "prior_min"))
     joined = _join_on_buckets(windowed, buckets, part)
     high_before = F.greatest("_prev_max", "_run_max")
     low_before = F.least("_prev_min", "_run_min")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.time import utc_hour
 from ..operators import classify
-from ..operators.series import DEFAULT_BUCKET_WIDTH, order_bucket, record_breaks
+from ..operators.series import DEFAULT_BUCKET_WIDTH, order_bucket, record_flags
 from ..sources.games import resolve_series
 from ..sources.quotes import is_valid_bar
 from ..sources.sales import normalise_sales
@@ -103,32 +103,81 @@ def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink:
     return _start(scored, "click_scoring", sink, checkpoint, available_now, output_mode="append")
 
 
-def start_score_record_breaks(spark: SparkSession, source: str, history: str, sink: str,
-                              checkpoint: str, available_now: bool = True,
-                              files_per_batch: int | None = 1,
+def start_score_record_breaks(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                              available_now: bool = True, files_per_batch: int | None = 1,
                               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
     """Per-player record breaks while scores arrive out of game order.
 
-    A late game changes the counts of every later game of its player, so the job keeps every
-    received row in ``history`` (one folder per micro-batch, overwritten if the batch is retried)
-    and, per micro-batch, recomputes only the players it touched with the bucketed batch operator
-    over their whole history. Copies and re-entries resolve as in the batch load."""
-    base = history.rstrip("/")
+    A late game changes the counts of every later game of its player, so the job keeps, beside
+    the streaming checkpoint, every received row (``<checkpoint>/series``) and a summary per
+    (player, game-number bucket): games, highs, lows and the bucket's extremes
+    (``<checkpoint>/buckets``). A micro-batch recomputes a touched player only from the first
+    bucket it touched, seeded with the extremes of the earlier buckets, so appending to a long
+    series costs one bucket, not the whole series. Copies and re-entries resolve as in the
+    batch load. Each batch writes to folders named by its id, overwritten if it is retried, and
+    reads only folders of earlier batches plus its own.
+    """
+    base = checkpoint.rstrip("/")
+    series_path, buckets_path = f"{base}/series", f"{base}/buckets"
+    logged = T.StructType(GAME_SCORES.fields + [T.StructField("batch_id", T.LongType())])
+    bucket = order_bucket("game_no", bucket_width)
 
     def recompute(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
-        logged = T.StructType(GAME_SCORES.fields + [T.StructField("batch_id", T.LongType())])
-        received = (spark.read.schema(logged).parquet(base)
+        batch.write.mode("overwrite").parquet(f"{series_path}/batch_id={batch_id}")
+        arrived = spark.read.schema(GAME_SCORES).parquet(f"{series_path}/batch_id={batch_id}")
+        starts = arrived.groupBy("player").agg(F.min(bucket).alias("_from"))
+        received = (spark.read.schema(logged).parquet(series_path)
                     .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
-        touched = batch.select("player").distinct()
-        series = resolve_series(received.join(touched, "player", "left_semi"))
-        breaks = record_breaks(series, value="score", order="game_no", by=["player"],
-                               bucket=order_bucket("game_no", bucket_width), count_name="games")
-        # Every touched player gets a row; one left without scored games shows games = 0.
-        return (touched.join(breaks, "player", "left")
+        affected = (received.join(starts, "player", "inner")
+                    .filter(bucket >= F.col("_from")).drop("_from"))
+        earlier = (stored_buckets(spark, buckets_path, batch_id).join(starts, "player", "inner")
+                   .filter(F.col("bucket") < F.col("_from")).drop("_from"))
+        prior = earlier.groupBy("player").agg(F.max("bmax").alias("prior_max"),
+                                              F.min("bmin").alias("prior_min"))
+        flags = record_flags(resolve_series(affected), value="score", order="game_no",
+                             by=["player"], bucket=bucket, prior=prior)
+        redone = flags.groupBy("player", bucket.alias("bucket")).agg(
+            F.count("*").alias("games"), F.count_if("new_high").alias("new_highs"),
+            F.count_if("new_low").alias("new_lows"), F.max("score").alias("bmax"),
+            F.min("score").alias("bmin"))
+        # The full bucket set of every touched player replaces its stored one.
+        folder = f"{buckets_path}/batch_id={batch_id}"
+        earlier.unionByName(redone).write.mode("overwrite").parquet(folder)
+        current = spark.read.schema(BUCKET_SUMMARY).parquet(folder)
+        totals = current.groupBy("player").agg(
+            *[F.sum(c).cast("bigint").alias(c) for c in ("games", "new_highs", "new_lows")])
+        # A touched player left without scored games gets games = 0.
+        return (starts.select("player").join(totals, "player", "left")
                 .select("player", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                     for c in ("games", "new_highs", "new_lows")]))
 
     scores = parquet_arrivals(spark, source, GAME_SCORES, files_per_batch)
     return _start(scores, "score_record_breaks", sink, checkpoint, available_now,
                   output_mode="append", prepare=recompute)
+
+
+# Stored per-(player, bucket) summaries of the record-break stream.
+BUCKET_SUMMARY = T.StructType([
+    T.StructField("player", T.StringType()), T.StructField("bucket", T.LongType()),
+    T.StructField("games", T.LongType()), T.StructField("new_highs", T.LongType()),
+    T.StructField("new_lows", T.LongType()), T.StructField("bmax", T.IntegerType()),
+    T.StructField("bmin", T.IntegerType()),
+])
+
+
+def stored_buckets(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
+    """Each player's bucket summaries as written by the last batch before ``before_batch`` that
+    touched the player (a table of one row per bucket, far smaller than the series)."""
+    logged = T.StructType(BUCKET_SUMMARY.fields + [T.StructField("batch_id", T.LongType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], BUCKET_SUMMARY)
+    stored = spark.read.schema(logged).parquet(path).filter(F.col("batch_id") < before_batch)
+    latest = stored.groupBy("player").agg(F.max("batch_id").alias("_latest"))
+    return (stored.join(latest, "player").filter(F.col("batch_id") == F.col("_latest"))
+            .drop("_latest", "batch_id"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewise.operators.ordering import global_positions, top_per_group
-from tablewise.operators.series import gap_runs, order_bucket, record_breaks
+from tablewise.operators.series import gap_runs, order_bucket, record_breaks, record_flags
 
 
 def brute_breaks(series):
@@ -98,3 +98,20 @@ def test_top_per_group_keeps_latest(spark):
     got = top_per_group(df, ["k"], [F.col("d").desc()], 5, "recency").collect()
     assert sorted((r["k"], r["d"], r["recency"]) for r in got) == \
         [("a", 3, 5), ("a", 4, 4), ("a", 5, 3), ("a", 6, 2), ("a", 7, 1), ("b", 1, 2), ("b", 2, 1)]
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_record_flags_continue_from_a_prior_summary(spark, seed):
+    series = random_series(seed)
+    rows = [(k, o, v) for k, vals in series.items() for o, v in vals]
+    df = spark.createDataFrame(rows, "player string, game_no long, score int")
+    cut = 30
+    head = df.filter(F.col("game_no") < cut)
+    prior = head.filter(F.col("score").isNotNull()).groupBy("player").agg(
+        F.max("score").alias("prior_max"), F.min("score").alias("prior_min"))
+    tail_flags = record_flags(df.filter(F.col("game_no") >= cut), "score", "game_no", ["player"],
+                              bucket=order_bucket("game_no", 4), prior=prior)
+    whole_flags = record_flags(df, "score", "game_no", ["player"]).filter(F.col("game_no") >= cut)
+    pick = ["player", "game_no", "new_high", "new_low"]
+    assert sorted(map(tuple, tail_flags.select(pick).collect())) == \
+        sorted(map(tuple, whole_flags.select(pick).collect()))
