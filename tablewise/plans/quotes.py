@@ -53,21 +53,19 @@ def quote_csv_exploration(spark: SparkSession, folder: str, threshold: float = 4
     """Per symbol: threshold matches (close and high both strictly below) and the first one, date
     range, and extremes and mean of the high price."""
     below = (F.col("close") < threshold) & (F.col("high") < threshold)
-    first_below = F.min_by(F.struct("trade_date", "close"), F.when(below, F.col("trade_date")))
-    return (_bars(spark, folder).groupBy("symbol").agg(
+    below_date = F.when(below, F.col("trade_date"))
+    # Fixed-width aggregates only, so the aggregation stays hash-based.
+    return _bars(spark, folder).groupBy("symbol").agg(
         F.count("*").alias("n_days"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         F.count_if(below).alias("below_days"),
-        first_below.alias("_fb"),
+        F.min(below_date).alias("first_below_date"),
+        F.min_by("close", below_date).alias("first_below_close"),
         F.min("high").alias("min_high"),
         F.max("high").alias("max_high"),
         F.avg("high").alias("mean_high"),
         F.min_by("open", "trade_date").alias("first_open"))
-        .select("symbol", "n_days", "first_date", "last_date", "below_days",
-                F.col("_fb.trade_date").alias("first_below_date"),
-                F.col("_fb.close").alias("first_below_close"),
-                "min_high", "max_high", "mean_high", "first_open"))
 
 
 def quote_exam_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,12 +133,14 @@ def quote_record_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_peak_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Per symbol, the day with the highest high (ties to the earliest day) and that bar."""
-    key = F.struct(F.col("high"), (-F.unix_date("trade_date")).alias("earliest"))
-    best = F.max_by(F.struct("trade_date", "high", "open", "close", "volume"), key)
-    return (valid_bar_rows(_raw(spark, folder)).groupBy("symbol").agg(best.alias("b"))
-            .select("symbol", F.col("b.trade_date").alias("peak_date"),
-                    F.col("b.high").alias("peak_high"), "b.open", "b.close", "b.volume"))
+    """Per symbol, the day with the highest high (ties to the earliest day) and that bar.
+
+    A top-1 per symbol: Spark limits each map task to its best row per symbol before the
+    shuffle. Repeated deliveries of a bar are identical, so either copy is the answer."""
+    best = top_per_group(valid_bar_rows(_raw(spark, folder)), ["symbol"],
+                         [F.col("high").desc(), F.col("trade_date").asc()], 1)
+    return best.select("symbol", F.col("trade_date").alias("peak_date"),
+                       F.col("high").alias("peak_high"), "open", "close", "volume")
 
 
 def quote_latest_bars(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
