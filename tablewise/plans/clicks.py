@@ -55,7 +55,16 @@ def click_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_click_model(model: LogisticRegressionModel, path: str) -> str:
-    """Persist the fitted model (Spark ML format); scoring jobs load it with
-    ``LogisticRegressionModel.load``."""
+    """Persist the fitted model (Spark ML format) and, beside it in ``<path>/feature_order``,
+    the names of its weights in order, so a scorer can assemble vectors the same way."""
     model.write().overwrite().save(path)
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame(list(enumerate(CLICK_FEATURES)), "position int, feature string") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/feature_order")
     return path
+
+
+def load_click_model(spark: SparkSession, path: str) -> tuple[LogisticRegressionModel, list[str]]:
+    """The saved click model and its feature names in weight order."""
+    order = spark.read.parquet(f"{path.rstrip('/')}/feature_order").orderBy("position").collect()
+    return LogisticRegressionModel.load(path), [r["feature"] for r in order]

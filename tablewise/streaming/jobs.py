@@ -4,7 +4,6 @@ processes what has arrived and stops (a scheduled run), otherwise it keeps runni
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,13 +85,14 @@ def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink:
                         lateness: str = VISIT_LATENESS) -> StreamingQuery:
     """Score each arriving clean visit with complete features once with the saved click model.
 
-    The model is loaded once when the job starts and stays fixed for the run."""
-    from ..plans.visits import CLICK_FEATURES
+    The model and its feature order are loaded once when the job starts and stay fixed for the
+    run."""
+    from ..plans.clicks import load_click_model
 
-    model = LogisticRegressionModel.load(model_path)
+    model, feature_order = load_click_model(spark, model_path)
     visits = clean_visit_stream(spark, source, files_per_batch, lateness)
     feats = [F.col(c).cast("double") if c != "hour" else utc_hour("visited_at").cast("double")
-             for c in CLICK_FEATURES]
+             for c in feature_order]
     complete = F.lit(True)
     for f in feats:
         complete = complete & f.isNotNull()
