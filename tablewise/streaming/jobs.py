@@ -1,6 +1,7 @@
 """The streaming jobs. Each ``start_*`` function starts a query over Parquet files arriving in
 ``source``, keeping state in ``checkpoint`` and writing a changelog to ``sink``; ``available_now``
-processes what has arrived and stops (a scheduled run), otherwise it keeps running."""
+processes what has arrived and stops (a scheduled run), otherwise it keeps running. By default a
+micro-batch takes every file that has arrived; ``files_per_batch`` caps it."""
 
 from __future__ import annotations
 
@@ -36,7 +37,7 @@ def _start(df: DataFrame, name: str, sink: str, checkpoint: str, available_now:
 
 
 def start_quote_yearly_max(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+                           available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Yearly maxima per symbol over valid bars. State: one row per (symbol, year); repeated
     deliveries cannot change a maximum, so they need no de-duplication."""
     bars = parquet_arrivals(spark, source, DAILY_QUOTES, files_per_batch).filter(is_valid_bar())
@@ -47,7 +48,7 @@ def start_quote_yearly_max(spark: SparkSession, source: str, sink: str, checkpoi
 
 
 def start_company_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         available_now: bool = True, files_per_batch: int | None = 1) -> StreamingQuery:
+                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Running sale counts, totals and latest sale id per normalised company."""
     sales = normalise_sales(parquet_arrivals(spark, source, STAFF_SALES, files_per_batch))
     totals = sales.groupBy("company").agg(
@@ -56,7 +57,7 @@ def start_company_totals(spark: SparkSession, source: str, sink: str, checkpoint
     return _start(totals, "company_totals", sink, checkpoint, available_now)
 
 
-def clean_visit_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1,
+def clean_visit_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
                        lateness: str = VISIT_LATENESS) -> DataFrame:
     """Arriving visits cleaned as in the batch load, each visit_id once (copies are dropped while
     the watermark still covers them; a copy older than the watermark is itself too late)."""
@@ -68,7 +69,7 @@ def clean_visit_stream(spark: SparkSession, source: str, files_per_batch: int |
 
 
 def start_hourly_clicks(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        available_now: bool = True, files_per_batch: int | None = 1,
+                        available_now: bool = True, files_per_batch: int | None = None,
                         lateness: str = VISIT_LATENESS) -> StreamingQuery:
     """Visits and clicks per event-time hour; late rows within ``lateness`` update their hour."""
     visits = clean_visit_stream(spark, source, files_per_batch, lateness)
@@ -81,7 +82,7 @@ def start_hourly_clicks(spark: SparkSession, source: str, sink: str, checkpoint:
 
 def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink: str,
                         checkpoint: str, available_now: bool = True,
-                        files_per_batch: int | None = 1,
+                        files_per_batch: int | None = None,
                         lateness: str = VISIT_LATENESS) -> StreamingQuery:
     """Score each arriving clean visit with complete features once with the saved click model.
 
@@ -104,7 +105,7 @@ def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink:
 
 
 def start_score_record_breaks(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              available_now: bool = True, files_per_batch: int | None = 1,
+                              available_now: bool = True, files_per_batch: int | None = None,
                               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> StreamingQuery:
     """Per-player record breaks while scores arrive out of game order.
 
