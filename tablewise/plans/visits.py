@@ -36,17 +36,25 @@ def visit_keyed_split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED,
             .withColumn("split", keyed_split_label("u", train_share)))
 
 
+def feature_columns(names: list[str] | None = None) -> tuple[F.Column, F.Column]:
+    """The click-model features of a visit, in ``names`` order (default CLICK_FEATURES), as a
+    double array, and a condition that holds when none of them is NULL. ``hour`` is the UTC hour
+    of visited_at; every other name is a visit column."""
+    names = names or CLICK_FEATURES
+    feats = [utc_hour("visited_at").cast("double") if c == "hour" else F.col(c).cast("double")
+             for c in names]
+    complete = F.lit(True)
+    for f in feats:
+        complete = complete & f.isNotNull()
+    return F.array(*feats), complete
+
+
 def feature_vectors(clean: DataFrame) -> DataFrame:
     """visit_id, the six click-model features as an ordered double array, label; visits with a
     NULL feature are left out."""
-    feats = {c: F.col(c).cast("double") for c in CLICK_FEATURES if c != "hour"}
-    feats["hour"] = utc_hour("visited_at").cast("double")
-    complete = F.lit(True)
-    for c in CLICK_FEATURES:
-        complete = complete & feats[c].isNotNull()
-    return (clean.filter(complete)
-            .select("visit_id", F.array(*[feats[c] for c in CLICK_FEATURES]).alias("features"),
-                    F.col("clicked_on_ad").cast("double").alias("label")))
+    features, complete = feature_columns()
+    return clean.filter(complete).select(
+        "visit_id", features.alias("features"), F.col("clicked_on_ad").cast("double").alias("label"))
 
 
 def visit_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:

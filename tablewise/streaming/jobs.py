@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.time import utc_hour
 from ..operators import classify
 from ..operators.series import DEFAULT_BUCKET_WIDTH, order_bucket, record_flags
 from ..sources.games import resolve_series
@@ -89,16 +88,12 @@ def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink:
     The model and its feature order are loaded once when the job starts and stay fixed for the
     run."""
     from ..plans.clicks import load_click_model
+    from ..plans.visits import feature_columns
 
     model, feature_order = load_click_model(spark, model_path)
     visits = clean_visit_stream(spark, source, files_per_batch, lateness)
-    feats = [F.col(c).cast("double") if c != "hour" else utc_hour("visited_at").cast("double")
-             for c in feature_order]
-    complete = F.lit(True)
-    for f in feats:
-        complete = complete & f.isNotNull()
-    vectors = visits.filter(complete).select(
-        "visit_id", array_to_vector(F.array(*feats)).alias("features"))
+    features, complete = feature_columns(feature_order)
+    vectors = visits.filter(complete).select("visit_id", array_to_vector(features).alias("features"))
     scored = model.transform(vectors).select(
         "visit_id", classify.positive_probability().alias("probability"), "prediction")
     return _start(scored, "click_scoring", sink, checkpoint, available_now, output_mode="append")
