@@ -46,6 +46,11 @@ def label_indexing(spark: SparkSession, folder: str) -> DataFrame:
     counts = (parsed(spark, folder)
               .groupBy("dataset", F.col("label").cast("string").alias("label"))
               .agg(F.count("*").alias("n")))
+    return number_labels(counts)
+
+
+def number_labels(counts: DataFrame) -> DataFrame:
+    """(dataset, label, n) -> label_index 0, 1, ... by falling n, ties to the first label text."""
     w = Window.partitionBy("dataset").orderBy(F.col("n").desc(), F.col("label"))
     return counts.select("dataset", "label", "n",
                          (F.row_number().over(w) - 1).cast("double").alias("label_index"))
