@@ -7,7 +7,7 @@ valid rows directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import safe_corr, share
@@ -199,6 +199,28 @@ def symbol_year_dashboard(spark: SparkSession, folder: str) -> DataFrame:
         safe_corr("high", "volume").alias("corr_high_volume"))
 
 
+def quote_return_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily close-to-close returns per symbol: count, mean, sample volatility, and the best and
+    worst day (ties to the earliest).
+
+    A return compares a bar's close with the symbol's previous bar, whatever the gap in days.
+    Each symbol's series spans a fixed calendar (the table grows by adding symbols), so one
+    window per symbol stays bounded; the per-symbol aggregation then runs on that partitioning."""
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    returns = (_bars(spark, folder)
+               .withColumn("ret", F.col("close") / F.lag("close").over(w) - 1.0)
+               .filter(F.col("ret").isNotNull()))
+    day = -F.unix_date("trade_date")
+    return returns.groupBy("symbol").agg(
+        F.count("*").alias("n_returns"),
+        F.avg("ret").alias("mean_return"),
+        F.stddev_samp("ret").alias("volatility"),
+        F.max("ret").alias("best_return"),
+        F.max_by("trade_date", F.struct("ret", day)).alias("best_day"),
+        F.min("ret").alias("worst_return"),
+        F.min_by("trade_date", F.struct("ret", -day)).alias("worst_day"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named daily_quotes.
 
 VALID_BARS_SQL = """
@@ -336,3 +358,14 @@ FROM (SELECT *, year(trade_date) AS year,
       FROM ({VALID_BARS_SQL}) b) t
 GROUP BY symbol, year
 """
+
+QUOTE_RETURN_PROFILE_SQL = f"""
+SELECT symbol, count(*) AS n_returns, avg(ret) AS mean_return, stddev_samp(ret) AS volatility,
+       max(ret) AS best_return, arg_max(trade_date, (ret, -epoch(trade_date))) AS best_day,
+       min(ret) AS worst_return, arg_min(trade_date, (ret, epoch(trade_date))) AS worst_day
+FROM (SELECT symbol, trade_date,
+             close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1.0 AS ret
+      FROM ({VALID_BARS_SQL}) b) r
+WHERE ret IS NOT NULL
+GROUP BY symbol
+"""
