@@ -1,10 +1,9 @@
 """Fitted models checked by their laws: held-out accuracy floors, exported weights reproducing
 probabilities, the naive Bayes closed form, and nearest-centre k-means assignments."""
 
-import math
-
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import folder
@@ -39,12 +38,13 @@ def test_click_coefficients_reproduce_probabilities(spark, click_fit):
     model, _, test = click_fit
     terms = {r["term"]: r["weight"] for r in clicks.click_model_coefficients(spark, D).collect()}
     assert terms["daily_time_spent"] < 0 and terms["daily_internet_usage"] < 0 and terms["age"] > 0
-    features = [t for t in clicks.CLICK_FEATURES]
+    weights = np.array([terms[f] for f in clicks.CLICK_FEATURES])
     rows = clicks.score_visits(model, test).join(
-        test.select("visit_id", F.col("features")), "visit_id").limit(200).collect()
-    for r in rows:
-        z = terms["intercept"] + sum(terms[f] * x for f, x in zip(features, r["features"].toArray()))
-        assert 1 / (1 + math.exp(-z)) == pytest.approx(r["probability"], rel=1e-9)
+        test.select("visit_id", vector_to_array("features").alias("x")), "visit_id").toPandas()
+    x = np.stack(rows["x"].to_numpy())
+    expected = 1 / (1 + np.exp(-(terms["intercept"] + x @ weights)))
+    assert len(rows) == test.count()
+    assert np.allclose(expected, rows["probability"].to_numpy(), rtol=1e-9, atol=0)
 
 
 @pytest.mark.parametrize("query", ["tree_classifier_training", "forest_classifier_training",
