@@ -48,6 +48,41 @@ def click_confusion(scored: DataFrame) -> DataFrame:
     return confusion(scored, "label", "prediction", [0.0, 1.0])
 
 
+def threshold_metrics(scored: DataFrame, thresholds: list[float], label: str = "label",
+                      probability: str = "probability") -> DataFrame:
+    """Per threshold t (predict a click when probability > t): true and false positives and
+    negatives, accuracy, precision and recall (NULL when undefined).
+
+    All thresholds are counted in one aggregation over the scored rows, four counters each, and
+    the one-row result is then unpivoted, so the rows are read once whatever the grid size."""
+    p, y = F.col(probability), F.col(label)
+    counters = []
+    for i, t in enumerate(thresholds):
+        hit = p > F.lit(t)
+        counters += [F.count_if(hit & (y == 1)).alias(f"tp{i}"), F.count_if(hit & (y == 0)).alias(f"fp{i}"),
+                     F.count_if(~hit & (y == 1)).alias(f"fn{i}"), F.count_if(~hit & (y == 0)).alias(f"tn{i}")]
+    wide = scored.filter(p.isNotNull() & y.isNotNull()).agg(*counters)
+    per_threshold = F.array(*[F.struct(F.lit(float(t)).alias("threshold"),
+                                       *[F.col(f"{c}{i}").alias(c) for c in ("tp", "fp", "fn", "tn")])
+                              for i, t in enumerate(thresholds)])
+    rows = wide.select(F.inline(per_threshold))
+    return rows.select(
+        "threshold", "tp", "fp", "fn", "tn",
+        F.try_divide((F.col("tp") + F.col("tn")).cast("double"),
+                     (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).cast("double")).alias("accuracy"),
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"))
+
+
+THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
+
+
+def click_model_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, precision and recall of the click model on held-out visits for probability
+    thresholds 0.05, 0.10, ..., 0.95, to choose an operating point."""
+    return threshold_metrics(ad_click_logistic_training(spark, folder), THRESHOLDS)
+
+
 def click_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the fitted click model by feature name, then the intercept."""
     model, _ = fit_click_model(spark, folder)

@@ -148,3 +148,18 @@ def test_tree_node_export(spark):
     assert weights.loc["forest"].eq(1.0).all() and len(weights.loc["forest"]) == 10
     boosted = weights.loc["boosted"].sort_index().to_list()
     assert boosted[0] == 1.0 and all(w == pytest.approx(0.1) for w in boosted[1:])
+
+
+def test_threshold_sweep_counts_match_direct_counts(spark, click_fit):
+    _, scored, _ = click_fit
+    sweep = {r["threshold"]: r for r in
+             clicks.threshold_metrics(spark.createDataFrame(scored), [0.25, 0.5, 0.75]).collect()}
+    for t, r in sweep.items():
+        hit = scored["probability"] > t
+        pos = scored["label"] == 1
+        assert (r["tp"], r["fp"], r["fn"], r["tn"]) == \
+            (int((hit & pos).sum()), int((hit & ~pos).sum()), int((~hit & pos).sum()), int((~hit & ~pos).sum()))
+        assert r["accuracy"] == pytest.approx(((hit & pos) | (~hit & ~pos)).mean())
+    assert sweep[0.5]["accuracy"] == pytest.approx((scored["label"] == scored["prediction"]).mean())
+    full = clicks.click_model_threshold_sweep(spark, D).collect()
+    assert len(full) == 19 and all(r["tp"] + r["fp"] + r["fn"] + r["tn"] == len(scored) for r in full)
