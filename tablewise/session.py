@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,17 +31,22 @@ def build_session(app_name: str = "tablewise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    Jobs that cut lineage or keep streaming state write below it, so it must be storage that every
-    executor and a restarted driver can reach.
+    Jobs that cut lineage or keep streaming state write below it, so on a cluster it must be
+    storage that every executor and a restarted driver can reach, and it must be set. Only in
+    local mode, where driver and executors share one machine, an unset folder is replaced by a
+    fresh temporary one.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-            folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
