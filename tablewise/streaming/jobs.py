@@ -115,15 +115,22 @@ def start_score_record_breaks(spark: SparkSession, source: str, sink: str, check
     """
     base = checkpoint.rstrip("/")
     series_path, buckets_path = f"{base}/series", f"{base}/buckets"
-    logged = T.StructType(GAME_SCORES.fields + [T.StructField("batch_id", T.LongType())])
+    logged = T.StructType(GAME_SCORES.fields + [T.StructField("batch_id", T.LongType()),
+                                                T.StructField("shard", T.IntegerType())])
     bucket = order_bucket("game_no", bucket_width)
+    shard = F.pmod(F.xxhash64("player"), F.lit(HISTORY_SHARDS)).cast("int")
 
     def recompute(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch.write.mode("overwrite").parquet(f"{series_path}/batch_id={batch_id}")
-        arrived = spark.read.schema(GAME_SCORES).parquet(f"{series_path}/batch_id={batch_id}")
+        # Received rows are kept by batch and player shard. The shards a batch touched (at most
+        # HISTORY_SHARDS numbers) prune the history read to the files of those shards.
+        (batch.withColumn("shard", shard).write.mode("overwrite").partitionBy("shard")
+         .parquet(f"{series_path}/batch_id={batch_id}"))
+        arrived = spark.read.parquet(f"{series_path}/batch_id={batch_id}")
+        touched_shards = [r[0] for r in arrived.select("shard").distinct().collect()]
         starts = arrived.groupBy("player").agg(F.min(bucket).alias("_from"))
         received = (spark.read.schema(logged).parquet(series_path)
-                    .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
+                    .filter(F.col("shard").isin(touched_shards) & (F.col("batch_id") <= batch_id))
+                    .drop("batch_id", "shard"))
         affected = (received.join(starts, "player", "inner")
                     .filter(bucket >= F.col("_from")).drop("_from"))
         earlier = (stored_buckets(spark, buckets_path, batch_id).join(starts, "player", "inner")
@@ -152,6 +159,9 @@ def start_score_record_breaks(spark: SparkSession, source: str, sink: str, check
                   output_mode="append", prepare=recompute)
 
 
+# Shards of the received-row history of the record-break stream.
+HISTORY_SHARDS = 64
+
 # Stored per-(player, bucket) summaries of the record-break stream.
 BUCKET_SUMMARY = T.StructType([
     T.StructField("player", T.StringType()), T.StructField("bucket", T.LongType()),
