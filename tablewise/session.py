@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows of the dense-vector helper are 692 doubles wide; smaller Arrow batches bound the
+    # memory of a Python worker.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Remove reliable-checkpoint files once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
