@@ -64,6 +64,34 @@ def fit_indexed_tree(train: DataFrame, estimator, label: str = "label",
     return PipelineModel(stages=[*fitted.stages, decoder])
 
 
+def forest_votes(model: PipelineModel, rows: DataFrame, prediction: str = "predicted_text",
+                 share: str = "vote_share") -> DataFrame:
+    """Score ``rows`` with a fitted indexed-forest pipeline by counting tree votes.
+
+    Every tree votes for the class of its leaf; the prediction is the class with most votes
+    (a tie goes to the forest's own prediction, which averages the trees' leaf class shares) and
+    ``share`` is the fraction of trees that voted for it. The trees are applied one after another
+    in a single narrow pass, the same work as scoring the forest itself."""
+    feature_indexer, forest, decoder = model.stages[1], model.stages[2], model.stages[3]
+    scored = forest.transform(feature_indexer.transform(rows))
+    n_classes, trees = forest.numClasses, forest.trees
+    for i, tree in enumerate(trees):
+        voter = tree.copy().setFeaturesCol(forest.getFeaturesCol()).setPredictionCol(f"_vote{i}") \
+            .setRawPredictionCol("").setProbabilityCol("")
+        scored = voter.transform(scored)
+    counts = F.array(*[sum((F.col(f"_vote{i}") == float(c)).cast("int") for i in range(len(trees)))
+                       for c in range(n_classes)])
+    most = F.array_max(counts)
+    tied = F.size(F.filter(counts, lambda v: v == most)) > 1
+    winner = F.when(tied, F.col(forest.getPredictionCol())) \
+        .otherwise((F.array_position(counts, most) - 1).cast("double"))
+    labels = F.array(*[F.lit(x) for x in decoder.getLabels()])
+    return (scored.withColumn("_counts", counts).withColumn("_winner", winner)
+            .withColumn(prediction, F.element_at(labels, F.col("_winner").cast("int") + 1))
+            .withColumn(share, F.element_at("_counts", F.col("_winner").cast("int") + 1) / float(len(trees)))
+            .drop("_counts", "_winner", *[f"_vote{i}" for i in range(len(trees))]))
+
+
 def decision_tree(seed: int | None = None, max_depth: int = 5, max_bins: int = 32):
     tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=max_bins)
     return tree.setSeed(seed) if seed is not None else tree

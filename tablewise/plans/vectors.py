@@ -118,9 +118,12 @@ def tree_classifier_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_classifier_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-tree random forest on the binary vectors; held-out predictions and vote shares."""
-    return _tree_scores(spark, folder, "forest").select(
-        "line_id", "label", "predicted_label", classify.top_probability().alias("probability"))
+    """Ten-tree random forest on the binary vectors; held-out majority votes and the share of
+    trees voting for the predicted class."""
+    model, test = fit_binary_tree_model(spark, folder, "forest")
+    return (classify.forest_votes(model, test)
+            .select("line_id", "label", F.col("predicted_text").cast("double").alias("predicted_label"),
+                    F.col("vote_share").alias("probability")))
 
 
 def boosted_classifier_training(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,18 @@ def test_threshold_sweep_counts_match_direct_counts(spark, click_fit):
     assert sweep[0.5]["accuracy"] == pytest.approx((scored["label"] == scored["prediction"]).mean())
     full = clicks.click_model_threshold_sweep(spark, D).collect()
     assert len(full) == 19 and all(r["tp"] + r["fp"] + r["fn"] + r["tn"] == len(scored) for r in full)
+
+
+def test_forest_votes_match_each_tree(spark):
+    model, test = vectors.fit_binary_tree_model(spark, D, "forest")
+    got = {r["line_id"]: r for r in vectors.forest_classifier_training(spark, D).collect()}
+    indexer, forest, decoder = model.stages[1], model.stages[2], model.stages[3]
+    rows = indexer.transform(test).select("line_id", "indexed_features").collect()
+    labels = decoder.getLabels()
+    for r in rows:
+        votes = [int(t.predict(r["indexed_features"])) for t in forest.trees]
+        counts = [votes.count(c) for c in range(forest.numClasses)]
+        mine = got[r["line_id"]]
+        assert mine["probability"] == pytest.approx(max(counts) / 10)
+        if counts.count(max(counts)) == 1:
+            assert mine["predicted_label"] == float(labels[counts.index(max(counts))])
