@@ -123,8 +123,9 @@ def start_score_record_breaks(spark: SparkSession, source: str, sink: str, check
     def recompute(batch: DataFrame, batch_id: int) -> DataFrame:
         # Received rows are kept by batch and player shard. The shards a batch touched (at most
         # HISTORY_SHARDS numbers) prune the history read to the files of those shards.
-        (batch.withColumn("shard", shard).write.mode("overwrite").partitionBy("shard")
-         .parquet(f"{series_path}/batch_id={batch_id}"))
+        # One file per shard and batch: the micro-batch is grouped by shard before writing.
+        (batch.withColumn("shard", shard).repartition("shard").write.mode("overwrite")
+         .partitionBy("shard").parquet(f"{series_path}/batch_id={batch_id}"))
         arrived = spark.read.parquet(f"{series_path}/batch_id={batch_id}")
         touched_shards = [r[0] for r in arrived.select("shard").distinct().collect()]
         starts = arrived.groupBy("player").agg(F.min(bucket).alias("_from"))
@@ -160,7 +161,7 @@ def start_score_record_breaks(spark: SparkSession, source: str, sink: str, check
 
 
 # Shards of the received-row history of the record-break stream.
-HISTORY_SHARDS = 64
+HISTORY_SHARDS = 16
 
 # Stored per-(player, bucket) summaries of the record-break stream.
 BUCKET_SUMMARY = T.StructType([
