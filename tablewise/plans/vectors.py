@@ -92,7 +92,8 @@ def labelled_vectors(spark: SparkSession, folder: str, dataset: str, train_share
     return keyed_split(vectors, train_share, seed)
 
 
-def _train_test(spark, folder, dataset, share):
+def _train_test(spark: SparkSession, folder: str, dataset: str,
+                share: float) -> tuple[DataFrame, DataFrame]:
     data = labelled_vectors(spark, folder, dataset, share)
     return data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
 
@@ -106,7 +107,7 @@ def fit_binary_tree_model(spark: SparkSession, folder: str, kind: str):
     return classify.fit_indexed_tree(train, estimator), test
 
 
-def _tree_scores(spark, folder, kind) -> DataFrame:
+def _tree_scores(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     model, test = fit_binary_tree_model(spark, folder, kind)
     return model.transform(test).withColumn(
         "predicted_label", F.col("predicted_text").cast("double"))
