@@ -266,22 +266,29 @@ def _crowded_groups(spark: SparkSession, places: DataFrame, length: int, group_s
     """Spans of repeated strings in groups that are too large for one task.
 
     Strings that start low..high bytes before the anchor all hold the bytes between, so the nearer and
-    the farther half of the starts are each grouped anew by these. Places that share no more than the
-    anchor part at once. Once one start is left, the group's key is the string, and all members repeat."""
+    the farther half of the starts are each grouped anew by these; places that share no more than the
+    anchor part at once. Places that agree in all bytes of a half repeat as a whole, and one of them stands
+    for all from then on, so a common passage soon is a single row."""
     rest = places.withColumns({"low": F.lit(0), "high": F.lit(length - length // 4)})
     spans = []
     while True:
         half = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         halves = F.array(F.struct(F.col("low").alias("low"), half.alias("high")), F.struct((half + 1).alias("low"), F.col("high").alias("high")))
-        rows = rest.withColumn("range", F.explode(halves)).withColumns({"low": F.col("range.low"), "high": F.col("range.high")})
-        rows = rows.filter((F.col("before") >= F.col("low")) & (F.length("data") - F.col("before") >= length - F.col("high")))
+        rows = rest.withColumn("range", F.explode(halves)).filter(F.col("before") >= F.col("range.low"))
+        rows = rows.select("id", "version", "at", "anchor", "range.low", "range.high", F.least("before", "range.high").alias("reach"), "before", "data")
+        every = F.substring("data", (F.col("before") - F.col("reach") + 1).cast("int"), (F.col("reach") - F.col("low") + length).cast("int"))
+        rows = rows.select("id", "version", "at", "anchor", "low", "high", F.col("reach").alias("before"), every.alias("data"))
+        rows = rows.filter((F.length("data") >= length) & (F.length("data") - F.col("before") >= length - F.col("high")))
         shared = F.substring("data", (F.col("before") - F.col("low") + 1).cast("int"), length - F.col("high") + F.col("low"))
-        rows = rows.withColumn("anchor", F.xxhash64("anchor", "low", shared)).drop("range", "kinds")
-        sizes = rows.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
-        rows = stored(spark, rows.join(sizes, "anchor"), "crowded")
-        spans.append(rows.filter("low = high").select("id", "version", (F.col("at") - F.col("low")).alias("start"), (F.col("at") - F.col("low") + length).alias("stop")))
-        spans.append(_sorted_groups(rows.filter((F.col("low") < F.col("high")) & (F.col("kinds") <= group_size)), length))
-        rest = rows.filter((F.col("low") < F.col("high")) & (F.col("kinds") > group_size))
+        rows = stored(spark, rows.withColumns({"anchor": F.xxhash64("anchor", "low", shared), "around": F.xxhash64("data")}), "crowded")
+        kind = ["anchor", "before", "around"]
+        kinds = rows.groupBy(*kind, "low", "high").agg(F.count("*").alias("n"), F.min(F.struct("id", "version", "at", "data")).alias("one"))
+        sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
+        same = rows.join(kinds.filter("n > 1").select(*kind), kind)
+        spans.append(same.select("id", "version", (F.col("at") - F.col("before")).alias("start"), (F.col("at") - F.col("before") + F.length("data")).alias("stop")))
+        rows = stored(spark, kinds.join(sizes.filter("kinds > 1"), "anchor").select("one.*", "before", "anchor", "low", "high", "kinds"), "crowded")
+        spans.append(_sorted_groups(rows.filter(F.col("kinds") <= group_size), length))
+        rest = rows.filter(F.col("kinds") > group_size)
         if rest.isEmpty():
             return reduce(DataFrame.union, spans)
 
