@@ -92,17 +92,21 @@ def tests_from_cells(cells: DataFrame) -> DataFrame:
     expanded = cells.withColumns({
         "_row_total": F.sum("observed").over(by_value),
         "_col_total": F.sum("observed").over(by_label),
-    })
+        "_total": F.sum("observed").over(Window.partitionBy("feature")),
+    }).withColumn("_expected", F.col("_row_total") * (F.col("_col_total") / F.col("_total")))
     per_feature = expanded.groupBy("feature").agg(
         F.sum("observed").alias("n"),
         F.count_distinct("value").alias("categories"),
         F.count_distinct("label").alias("_classes"),
-        F.sum(F.col("observed").cast("double") * F.col("observed")
-              / (F.col("_row_total").cast("double") * F.col("_col_total"))).alias("_ratio"),
+        F.count("*").alias("_cells"),
+        F.sum(F.pow(F.col("observed") - F.col("_expected"), 2) / F.col("_expected")).alias("_seen"),
+        F.sum("_expected").alias("_covered"),
     )
     dof = ((F.col("categories") - 1) * (F.col("_classes") - 1)).cast("int")
-    stat = F.when(dof > 0, F.greatest(F.col("_ratio") * F.col("n") - F.col("n"), F.lit(0.0))) \
-        .otherwise(F.lit(0.0))
+    # An empty cell adds what it was expected to hold: the part of n that no cell seen covers.
+    empty = F.when(F.col("_cells") < F.col("categories") * F.col("_classes"),
+                   F.greatest(F.col("n") - F.col("_covered"), F.lit(0.0))).otherwise(F.lit(0.0))
+    stat = F.when(dof > 0, F.col("_seen") + empty).otherwise(F.lit(0.0))
     return (per_feature
             .withColumn("dof", dof)
             .withColumn("statistic", stat)

@@ -45,14 +45,10 @@ def global_positions(spark: SparkSession, df: DataFrame, order: Sequence[Column]
     tagged = ranged.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
     part_of = F.shiftright("_tag", _LOCAL_BITS)
     counts = dict(tagged.groupBy(part_of.alias("p")).count().collect())
-    offsets, running = {}, 0
-    for p in sorted(counts):
-        offsets[p] = running
-        running += counts[p]
-    if offsets:
-        offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]),
-                              part_of)
-    else:
-        offset = F.lit(0).cast("bigint")
+    offsets = [0]
+    for p in range(max(counts, default=0)):
+        offsets.append(offsets[-1] + counts.get(p, 0))
+    # One array literal, indexed by partition: a lookup costs the same for any number of them.
+    offset = F.element_at(F.lit(offsets).cast("array<bigint>"), (part_of + 1).cast("int"))
     local = F.col("_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return tagged.withColumn(position_name, offset + local + 1).drop("_tag")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.collections import sorted_keys
+from ..functions.collections import map_put, prepend, sorted_keys, step_range
 from ..functions.text import slice_text, zero_padded
 from ..sources.sales import normalise_sales
 from ..sources.tables import read_table
@@ -51,7 +51,7 @@ def sales_statistics_profile(spark: SparkSession, folder: str) -> DataFrame:
                 "skewness", "kurtosis", "first_amount", "last_amount")
 
 
-def sales_whole_table_profile(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
+def sales_whole_table_profile(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """One-row profile of all sale amounts as delivered, plus an approximate distinct count."""
     raw = read_table(spark, folder, "staff_sales")
     return raw.agg(*amount_profile(),
@@ -73,7 +73,7 @@ def seller_amount_lists(spark: SparkSession, folder: str) -> DataFrame:
                 F.array_sort("_set").alias("distinct_amounts")))
 
 
-def company_approx_sellers(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
+def company_approx_sellers(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Per company: exact rows and HyperLogLog++ estimates of distinct sellers and amounts."""
     return sales(spark, folder).groupBy("company").agg(
         F.count("*").alias("n_rows"),
@@ -107,6 +107,39 @@ def company_seller_maps(spark: SparkSession, folder: str) -> DataFrame:
                 "top_seller"))
 
 
+def sales_amount_bands(spark: SparkSession, folder: str, width: int = 100, top: int = 1000) -> DataFrame:
+    """Per company and band of sale amounts: sales, their total, and the sales of each seller.
+
+    Bands are ``width`` wide from 0 to ``top``, with an open one at either end; a company has a row for
+    every band. ``seller_sales`` always has an entry '' for sales without a seller's name, and ``sellers``
+    lists it first, then the others by falling number of sales."""
+    booked = sales(spark, folder)
+    starts = step_range(0, top, width)
+    last = top // width + 1
+    amount = F.col("amount")
+    band = (F.when(amount < 0, 0).when(amount >= top, last)
+            .otherwise(F.floor(amount / width) + 1).cast("int"))
+    per_seller = (booked.filter(amount.isNotNull())
+                  .groupBy("company", band.alias("band"), F.coalesce("person", F.lit("")).alias("seller"))
+                  .agg(F.count("*").alias("n"), F.sum("amount").alias("total")))
+    per_band = per_seller.groupBy("company", "band").agg(
+        F.sum("n").alias("sales"), F.sum("total").alias("total_amount"),
+        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("rank"), "seller"))).alias("_ranked"))
+    bounds = prepend(F.transform(starts, lambda s: F.struct(s.alias("low"), (s + width).alias("high"))),
+                     F.struct(F.lit(None).cast("bigint").alias("low"), F.lit(0).cast("bigint").alias("high")))
+    bounds = F.array_append(bounds, F.struct(F.lit(top).cast("bigint").alias("low"), F.lit(None).cast("bigint").alias("high")))
+    grid = booked.select("company").distinct().select("company", F.posexplode(bounds).alias("band", "_bound"))
+    ranked = F.coalesce("_ranked", F.array().cast("array<struct<rank:bigint,seller:string>>"))
+    named = F.filter(ranked, lambda s: s["seller"] != "")
+    unnamed = F.coalesce(F.get(F.filter(ranked, lambda s: s["seller"] == ""), F.lit(0))["rank"], F.lit(0))
+    counts = F.map_from_entries(F.transform(named, lambda s: F.struct(s["seller"], -s["rank"])))
+    return grid.join(per_band, ["company", "band"], "left").select(
+        "company", "band", F.col("_bound.low").alias("band_start"), F.col("_bound.high").alias("band_end"),
+        F.coalesce("sales", F.lit(0)).alias("sales"), F.coalesce("total_amount", F.lit(0)).alias("total_amount"),
+        map_put(counts, "", -unnamed).alias("seller_sales"),
+        prepend(F.transform(named, lambda s: s["seller"]), F.lit("")).alias("sellers"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named staff_sales.
 
 NORMALISED_SALES_SQL = r"""

@@ -94,7 +94,7 @@ def country_click_report(spark: SparkSession, folder: str) -> DataFrame:
                 "mean_time_spent", "mean_age", "cities"))
 
 
-def country_approx_cities(spark: SparkSession, folder: str, rsd: float = 0.05) -> DataFrame:
+def country_approx_cities(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Per country: exact visits and HyperLogLog++ estimates of distinct cities and headlines,
     all in one aggregation pass."""
     return visits(spark, folder).groupBy("country").agg(

@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     # Rows of the dense-vector helper are 692 doubles wide; smaller Arrow batches bound the
     # memory of a Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # De-duplication and window state stays on disk instead of the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Remove reliable-checkpoint files once nothing references them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -20,8 +20,9 @@ from .tables import read_table
 DATASET_WIDTHS = {"binary_sparse": 692, "three_class": 4}
 
 NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-# A whole well-formed line: a label, then 'index:value' tokens separated by white space.
-LINE = rf"^{NUMBER}(?:\s+\d+:{NUMBER})*$"
+# A whole well-formed line: a label, then 'index:value' tokens separated by white space. The
+# possessive repeat keeps Java's matcher from recursing once per token, whatever the line's length.
+LINE = rf"^{NUMBER}(?:\s+\d+:{NUMBER})*+$"
 
 
 def _width_column(widths: dict[str, int]) -> F.Column:

@@ -40,8 +40,10 @@ def split_bars(raw: DataFrame) -> Loaded:
 
 
 def valid_bars(raw: DataFrame) -> DataFrame:
-    """The valid bars, one per (symbol, trade_date)."""
-    return split_bars(raw).clean
+    """The valid bars, one per (symbol, trade_date).
+
+    Copies are equal, so invalid bars are left out before the de-duplicating shuffle."""
+    return distinct_bars(raw.filter(is_valid_bar()))
 
 
 def valid_bar_rows(raw: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def split_visits(raw: DataFrame) -> Loaded:
 
 
 def clean_visits(raw: DataFrame) -> DataFrame:
-    return split_visits(raw).clean
+    """The valid visits, one per visit_id; invalid ones are left out before the shuffle."""
+    return tidy_visits(raw.filter(visit_reject_reason().isNull())).select(*COLUMNS)
 
 
 def load_visits(spark: SparkSession, source_folder: str, out_folder: str) -> dict[str, str]:

@@ -50,8 +50,13 @@ def parquet_arrivals(spark: SparkSession, folder: str, schema: StructType,
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for a query (started with an available-now trigger) to finish, raising its error."""
+    """Wait for a query (started with an available-now trigger) to finish, raising its error.
+
+    Rows that came too late for the watermark raise one too: they are missing from the result."""
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
+    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if late:
+        raise RuntimeError(f"{late} rows came later than the watermark allows and were left out")
     return query

@@ -21,9 +21,10 @@ from ..sources.visits import COLUMNS as VISIT_COLUMNS
 from ..sources.visits import tidy_text, visit_reject_reason
 from .changelog import changelog_writer, parquet_arrivals
 
-# Visits arrive up to ten days after they happen; the watermark trails the latest event time
-# by this much, so no visit within that lateness is dropped.
-VISIT_LATENESS = "10 days"
+# Visits arrive up to ten days after they happen, and a delivery covers up to a month. Its files may
+# be read in several micro-batches in any order, so the watermark trails the latest event time by
+# both: the first file's latest visit must not shut out the last file's earliest.
+VISIT_LATENESS = "41 days"
 
 
 def _start(df: DataFrame, name: str, sink: str, checkpoint: str, available_now: bool,

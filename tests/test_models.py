@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from conftest import folder
+from table_rows import folder
 from tablewise.plans import clicks, spend, vectors
 from tablewise.sources.libsvm import dense_array
 

@@ -7,7 +7,7 @@ import sys
 
 import pyarrow.parquet as pq
 
-from conftest import folder
+from table_rows import folder
 from tablewise.plans import quotes
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import folder, rows_of
+from table_rows import folder, rows_of
 from tablewise.plans import games, quotes, sales, visits
 
 QUERIES = [quotes.quote_record_breaks, quotes.quote_sorted_export, quotes.symbol_year_dashboard,

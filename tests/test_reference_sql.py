@@ -3,7 +3,7 @@ regular scale and on the small tables with nulls, repeated rows and repeated key
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, folder, spark_rows
+from table_rows import assert_same_rows, duck_rows, folder, spark_rows
 from tablewise.plans import catalog, games, quotes, sales, spend, vectors, visits
 
 MODULES = [catalog, quotes, visits, sales, games, spend, vectors]

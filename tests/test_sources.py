@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import folder
+from table_rows import folder
 from tablewise.sources import files
 from tablewise.sources.games import resolve_series
 from tablewise.sources.libsvm import dense_array, load_feature_lines, parse_lines, split_lines
@@ -184,3 +184,12 @@ def test_feature_line_load_writes_vectors_and_quarantine(spark, tmp_path):
     assert written.columns == ["line_id", "dataset", "label", "size", "indices", "values"]
     assert quarantined.count() > 0 and set(quarantined.columns) >= {"line_id", "line", "reason"}
     assert written.join(quarantined, "line_id").count() == 0
+
+
+def test_very_long_lines_are_parsed_or_set_aside(spark):
+    # Made-up lines of 100,000 tokens beside short ones.
+    long = "1" + "".join(f" {i}:1" for i in range(1, 100_001))
+    rows = [(1, "three_class", "1 1:0.5"), (2, "binary_sparse", long), (3, "binary_sparse", long + " x"), (4, "three_class", "0")]
+    loaded = split_lines(spark.createDataFrame(rows, "line_id long, dataset string, line string"))
+    assert {r["line_id"] for r in loaded.clean.collect()} == {1, 4}
+    assert {r["line_id"]: r["line"] for r in loaded.rejected.collect()} == {2: long, 3: long + " x"}

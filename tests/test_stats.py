@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 
-from conftest import folder
+from table_rows import folder
 from tablewise.functions.time import utc_hour
 from tablewise.operators.chisq import chi2_upper_tail
 from tablewise.plans import sales, spend, vectors, visits
