@@ -15,17 +15,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Good and unlabelled texts that training reads at most, and features of a text.
-GOOD, UNLABELLED, FEATURES = 4000, 8000, 1024
+GOOD, UNLABELLED, PAIRS, STEPS = 4000, 8000, 1024, 10
+FEATURES = PAIRS + 2 * STEPS
 
 
 def features(text: str | None) -> np.ndarray:
-    """Square roots of the shares of hashed pairs of neighbouring bytes; zeros for no text."""
+    """Square roots of the shares of hashed pairs of neighbouring bytes, then which tenth the shares of
+    different words and of different lines fall in; zeros for no text."""
     data = np.frombuffer((text or "").encode(), np.uint8)
-    counts = np.zeros(FEATURES)
+    counts = np.zeros(PAIRS)
     for at in range(0, len(data), 1 << 20):
         part = data[at:at + (1 << 20) + 1].astype(np.uint32)
-        counts += np.bincount(((part[:-1] * 40503 + part[1:] * 30011) >> 5) % FEATURES, minlength=FEATURES)
-    return np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
+        counts += np.bincount(((part[:-1] * 40503 + part[1:] * 30011) >> 5) % PAIRS, minlength=PAIRS)
+    varied = np.zeros(2 * STEPS)
+    for at, parts in enumerate(((text or "").split(), (text or "").splitlines())):
+        if parts:
+            varied[at * STEPS + min(STEPS - 1, STEPS * len(set(parts)) // len(parts))] = 0.5
+    return np.concatenate([np.sqrt(counts / max(1, counts.sum())), varied]).astype(np.float32)
 
 
 @dataclass
