@@ -20,9 +20,11 @@ from ..operators.ordering import top_per_group
 from .scratch import stored
 
 #: Neighbours of a node in the graph, rounds of descent, vectors of a sorted block, entry points.
-NEIGHBOURS, ROUNDS, BLOCK, ENTRIES = 12, 3, 96, 256
+NEIGHBOURS, ROUNDS, BLOCK, ENTRIES = 16, 4, 96, 256
 #: Nodes that a search keeps, those it moves on from at a time, and the most rounds it takes.
-BEAM, STEPS, HOPS = 64, 8, 16
+BEAM, STEPS, HOPS = 320, 96, 16
+#: Queries whose vectors are broadcast; the vectors of more are joined.
+FEW = 20_000
 _NEAR = T.ArrayType(T.StructType().add("near", "double").add("node", "long"))
 _FOUND = T.StructType().add("node", "long").add("found", _NEAR)
 
@@ -49,9 +51,11 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return v.filter(F.size("v") == (lengths.n if lengths else 0)).select("id", packed("v").alias("vector"))
 
 
-def _nearest(lists: Column, n: int) -> Column:
-    """The ``n`` nearest different nodes of several lists of (near, node)."""
-    return F.slice(F.sort_array(F.array_distinct(F.flatten(lists)), asc=False), 1, n)
+def _nearest(graph: DataFrame) -> DataFrame:
+    """One row per node with the nearest different nodes of all its lists of (near, node)."""
+    every = graph.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("all"))
+    new = F.filter("all", lambda f, i: (i == 0) | (f["node"] != F.get("all", i - 1)["node"]))
+    return every.select("node", F.slice(new, 1, NEIGHBOURS).alias("found"))
 
 
 def _first_graph(nodes: DataFrame, seed: int) -> DataFrame:
@@ -97,14 +101,14 @@ def neighbour_graph(spark: SparkSession, nodes: DataFrame, rounds: int = ROUNDS)
             for members in frame["members"]:
                 ids = np.array([m["node"] for m in members])
                 x = np.frombuffer(b"".join([m["vector"] for m in members]), "f2").reshape(len(ids), -1).astype(np.float32)
-                yield _best(ids, _unit(x), NEIGHBOURS // 2)
+                yield _best(ids, _unit(x), 6)
     small = stored(spark, nodes.select("node", short("vector").alias("vector")), "vectors")
     graph = _first_graph(nodes, 1).union(_first_graph(nodes, 2))
-    graph = stored(spark, graph.groupBy("node").agg(_nearest(F.collect_list("found"), NEIGHBOURS).alias("found")), "graph")
+    graph = stored(spark, _nearest(graph), "graph")
     for _ in range(rounds):
         hubs = _both_ways(graph).join(small, "node").groupBy("hub").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
         more = hubs.select("members").mapInPandas(_gathered(compare), _FOUND)
-        graph = stored(spark, graph.union(more).groupBy("node").agg(_nearest(F.collect_list("found"), NEIGHBOURS).alias("found")), "graph")
+        graph = stored(spark, _nearest(graph.union(more)), "graph")
     return graph
 
 
@@ -145,6 +149,8 @@ def search(spark: SparkSession, nodes: DataFrame, graph: DataFrame, queries: Dat
         return pd.Series([[{"near": a, "node": b} for a, b in zip(near[i, o].tolist(), ids[o].tolist())] for i, o in enumerate(order)])
     paths = stored(spark, _both_ways(graph).groupBy("hub").agg(F.collect_list("node").alias("next")), "paths")
     state = stored(spark, queries.select("query", "vector", start("vector").alias("found"), F.array().cast("array<bigint>").alias("left")), "search")
+    points_of = state.select("query", "vector")
+    points_of = F.broadcast(points_of) if state.count() <= FEW else points_of
     for _ in range(HOPS):
         open_ = F.slice(F.filter("found", lambda f: ~F.array_contains("left", f["node"])), 1, STEPS)
         state = state.withColumn("open", F.transform(open_, lambda f: f["node"]))
@@ -152,9 +158,9 @@ def search(spark: SparkSession, nodes: DataFrame, graph: DataFrame, queries: Dat
         new = (state.select("query", known.alias("known"), F.explode("open").alias("hub")).join(paths, "hub")
                .groupBy("query").agg(F.array_except(F.array_distinct(F.flatten(F.collect_list("next"))), F.first("known")).alias("new")))
         asked = new.select("query", F.explode("new").alias("node")).join(nodes.select("node", F.col("vector").alias("v")), "node")
-        met = (asked.join(state.select("query", "vector"), "query").withColumn("near", _cosine("vector", "v"))
+        met = (asked.join(points_of, "query").withColumn("near", _cosine("vector", "v"))
                .groupBy("query").agg(F.collect_list(F.struct("near", "node")).alias("met")))
-        merged = _nearest(F.array("found", F.coalesce("met", F.array().cast(_NEAR))), beam)
+        merged = F.slice(F.sort_array(F.concat("found", F.coalesce("met", F.array().cast(_NEAR))), asc=False), 1, beam)
         state = stored(spark, state.join(met, "query", "left").select("query", "vector", merged.alias("found"), F.array_union("left", "open").alias("left")), "search")
         if state.filter(F.exists("found", lambda f: ~F.array_contains("left", f["node"]))).isEmpty():
             break
