@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ordering import top_per_group
+
 #: Name given to texts without a letter.
 UNKNOWN = "und"
 #: Labelled documents a language that training reads at most, and windows of bytes from each.
@@ -207,9 +209,11 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     They are those with the smallest hash of the id, so the choice doesn't depend on the order of rows;
     only ids and labels are read to make it. Rows without text or language are passed over."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    order = [F.xxhash64("id"), F.col("id")]
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null")
-    chosen = named.select("id", "lang").withColumn("rank", rank).filter(F.col("rank") <= documents).select("id")
+    # A common language is narrowed down in parts first, so that no task gets all its ids.
+    parts = top_per_group(named.select("id", "lang", (F.crc32(F.col("id").cast("string").cast("binary")) % 64).alias("part")), ["lang", "part"], order, documents)
+    chosen = top_per_group(parts.select("id", "lang"), ["lang"], order, documents).select("id")
     data = F.col("text").cast("binary")
     room = F.greatest(F.length(data) - WINDOW + 1, F.lit(1))
     places = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS - 1)), lambda k: F.substring(data, (F.pmod(F.xxhash64("id", k), room) + 1).cast("int"), F.lit(WINDOW)))

@@ -248,10 +248,6 @@ def _group_rows(length: int):
     return rows
 
 
-def _same_document(a: DataFrame, b: DataFrame) -> F.Column:
-    return a["id"].eqNullSafe(b["id"]) & (a["version"] == b["version"])
-
-
 def _same_document(a: DataFrame, b: DataFrame) -> Column:
     return a["id"].eqNullSafe(b["id"]) & (a["version"] == b["version"])
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Good and unlabelled texts that training reads at most, and features of a text.
@@ -88,7 +88,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     Both samples are the documents with the smallest hash of the id, chosen without reading texts. Without a
     good or an unlabelled text every score is the prior, then 0.5."""
-    first = lambda df, n: df.select("id").distinct().withColumn("at", F.row_number().over(Window.orderBy(F.xxhash64("id"), "id"))).filter(F.col("at") <= n).select("id")
+    first = lambda df, n: df.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(n)  # each task passes on at most n
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     good = first(texts.select("id").join(labels.filter(F.col(label_col) == 1).select(F.col(id_col).alias("id")), "id", "left_semi"), GOOD)
     wanted = good.withColumn("good", F.lit(True)).union(first(texts.select("id"), UNLABELLED).withColumn("good", F.lit(False)))
