@@ -2,8 +2,8 @@
 
 The graph is built by descent: starting from neighbours found in sorted blocks, each round compares the
 neighbours of every vector with each other, as neighbours of neighbours are often neighbours. A search
-starts at a few entry points and moves on to the neighbours of the nearest vectors found so far. Equal
-vectors are one node of the graph, so a crowd of copies can't cut itself off.
+starts at the query's own place in the graph and moves on to the neighbours of the nearest vectors found
+so far. Equal vectors are one node of the graph, so a crowd of copies can't cut itself off.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,18 +20,19 @@ from pyspark.sql import types as T
 from ..operators.ordering import top_per_group
 from .scratch import stored
 
-#: Neighbours of a node in the graph, rounds of descent, vectors of a sorted block, entry points.
-NEIGHBOURS, ROUNDS, BLOCK, ENTRIES = 16, 4, 96, 256
-#: Nodes that a search keeps, those it moves on from at a time, and the most rounds it takes.
-BEAM, STEPS, HOPS = 320, 96, 16
-#: Queries whose vectors are broadcast; the vectors of more are joined.
-FEW = 20_000
-_NEAR = T.ArrayType(T.StructType().add("near", "double").add("node", "long"))
-_FOUND = T.StructType().add("node", "long").add("found", _NEAR)
+#: Neighbours of a node in the graph, rounds of descent, orders that give the first graph, and vectors
+#: that are neighbours in such an order and compared with each other.
+NEIGHBOURS, ROUNDS, ORDERS, BLOCK = 24, 3, 3, 1024
+#: Nodes that a search keeps, and the most rounds it takes.
+BEAM, HOPS = 160, 3
+#: Groups of neighbours that are compared at a time.
+HUBS = 512
+_LINKS = "node long, other long, near float"
+_NEAR = "array<struct<near:float,node:bigint>>"
 
 
-def _rows(column: pd.Series, kind: str = "f4") -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1).astype(np.float64)
+def _rows(column: pd.Series | list[bytes], kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -51,120 +53,133 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return v.filter(F.size("v") == (lengths.n if lengths else 0)).select("id", packed("v").alias("vector"))
 
 
-def _nearest(graph: DataFrame) -> DataFrame:
-    """One row per node with the nearest different nodes of all its lists of (near, node)."""
-    every = graph.groupBy("node").agg(F.sort_array(F.flatten(F.collect_list("found")), asc=False).alias("all"))
-    new = F.filter("all", lambda f, i: (i == 0) | (f["node"] != F.get("all", i - 1)["node"]))
-    return every.select("node", F.slice(new, 1, NEIGHBOURS).alias("found"))
-
-
-def _first_graph(nodes: DataFrame, seed: int) -> DataFrame:
-    """(node, found) from blocks of nodes that lie on the same sides of random planes."""
-
-    @F.pandas_udf("long")
-    def side(column: pd.Series) -> pd.Series:
-        x = _rows(column)
-        planes = np.random.default_rng(seed).normal(size=(x.shape[1], 24))
-        return pd.Series((x @ planes > 0) @ (1 << np.arange(24)))
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), BLOCK):
-                part = frame[at:at + BLOCK]
-                yield _best(part["node"].to_numpy(), _unit(_rows(part["vector"])), NEIGHBOURS)
-    return nodes.withColumn("side", side("vector")).repartitionByRange("side", "node").sortWithinPartitions("side", "node").drop("side").mapInPandas(compare, _FOUND)
-
-
-def _best(ids: np.ndarray, x: np.ndarray, n: int) -> pd.DataFrame:
-    near = np.round(x @ x.T, 6)  # so that a pair has one value wherever it is compared
-    np.fill_diagonal(near, -2)
-    order = np.argsort(-near, 1)[:, :min(n, len(ids) - 1)]
-    return pd.DataFrame({"node": ids, "found": [[{"near": a, "node": b} for a, b in zip(near[i, o].tolist(), ids[o].tolist())] for i, o in enumerate(order)]})
+@F.pandas_udf(T.BinaryType())
+def _short(column: pd.Series) -> pd.Series:
+    """Float32 vectors at length one, in half precision: enough to find candidates."""
+    return pd.Series([v.tobytes() for v in _unit(_rows(column, "f4").astype("f8")).astype("f2")], dtype=object)
+
+
+def _links(node: np.ndarray, other: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+    """The nearest NEIGHBOURS different others of each node, so that a popular node ships few rows."""
+    near = np.round(near, 4)  # so that a pair has one value wherever it is compared
+    order = np.lexsort((other, -near, node))
+    node, other, near = node[order], other[order], near[order]
+    new = (node != other) & ((np.diff(node, prepend=-1) != 0) | (np.diff(other, prepend=-1) != 0))
+    node, other, near = node[new], other[new], near[new]
+    first = np.flatnonzero(np.diff(node, prepend=node[:1] - 1))
+    rank = np.arange(len(node)) - np.repeat(first, np.diff(np.append(first, len(node))))
+    kept = rank < NEIGHBOURS
+    return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(other[kept]), pa.array(near[kept], pa.float32())], ["node", "other", "near"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the vectors of each run of BLOCK rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK):
+            part = batch.slice(at, BLOCK)
+            ids, x = part.column("node").to_numpy(), _rows(part.column("vector").to_pylist(), "f2").astype("f4")
+            near = x @ x.T
+            n = min(NEIGHBOURS + 1, len(ids))
+            best = np.argpartition(-near, n - 1, 1)[:, :n]
+            yield _links(np.repeat(ids, n), ids[best.ravel()], np.take_along_axis(near, best, 1).ravel())
+
+
+def _compare_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the members of each hub, all hubs of a portion at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, HUBS):
+            members = batch.column("members").slice(at, HUBS)
+            sizes, flat = members.value_lengths().to_numpy(), members.flatten()
+            ids, x = flat.field("node").to_numpy(), _rows(flat.field("vector").to_pylist(), "f2")
+            hub = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            table = np.zeros((len(sizes), sizes.max(), x.shape[1]), "f4")
+            table[hub, place] = x
+            names = np.full(table.shape[:2], -1)
+            names[hub, place] = ids
+            near = table @ table.transpose(0, 2, 1)
+            near[np.broadcast_to(names[:, None, :] < 0, near.shape)] = -2
+            near[names[:, :, None] == names[:, None, :]] = -2
+            n = min(12, near.shape[2])
+            best = np.argpartition(-near, n - 1, 2)[:, :, :n]
+            near = np.take_along_axis(near, best, 2)
+            others = names[np.arange(len(names))[:, None, None], best]
+            real = near > -2
+            real &= names[:, :, None] >= 0
+            yield _links(np.broadcast_to(names[:, :, None], real.shape)[real], others[real], near[real])
+
+
+def _nearest(links: DataFrame) -> DataFrame:
+    """(node, found): the nearest NEIGHBOURS of each node, nearest first."""
+    found = F.sort_array(F.collect_set(F.struct("near", F.col("other").alias("node"))), asc=False)
+    return links.groupBy("node").agg(F.slice(found, 1, NEIGHBOURS).alias("found"))
+
+
+def _flat(graph: DataFrame) -> DataFrame:
+    return graph.select("node", F.explode("found").alias("f")).select("node", F.col("f.node").alias("other"), "f.near")
+
+
+def _first_graph(vectors: DataFrame) -> DataFrame:
+    """Links between vectors that lie on the same sides of random planes, in several orders."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def sides(column: pd.Series) -> pd.Series:
+        x = _rows(column, "f2").astype("f4")
+        planes = np.random.default_rng(1).normal(size=(x.shape[1], ORDERS * 24)).astype("f4")
+        return pd.Series(list(((x @ planes > 0).reshape(len(x), ORDERS, 24) @ (1 << np.arange(24))).astype("i8")))
+    placed = vectors.select("node", "vector", F.posexplode(sides("vector")).alias("turn", "side"))
+    order = ["turn", "side", "node"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "vector").mapInArrow(_compare_blocks, _LINKS)
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
     """Links (hub, node): each node's neighbours, and the nearest of those that have it as theirs."""
-    links = graph.select("node", F.explode("found").alias("f")).select("node", "f.near", F.col("f.node").alias("other"))
-    back = top_per_group(links, ["other"], [F.desc("near"), "node"], NEIGHBOURS)
-    return links.select(F.col("node").alias("hub"), F.col("other").alias("node")).union(back.select(F.col("other").alias("hub"), "node")).distinct()
+    links = _flat(graph)
+    back = top_per_group(links, ["other"], [F.desc("near"), F.col("node")], NEIGHBOURS)
+    return links.select(F.col("node").alias("hub"), F.col("other").alias("node")).union(back.select(F.col("other").alias("hub"), "node"))
 
 
-def neighbour_graph(spark: SparkSession, nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(node, found): about the NEIGHBOURS nearest other nodes of each node, nearest first."""
-
-    @F.pandas_udf("binary")
-    def short(column: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(v, "f4").astype("f2").tobytes() for v in _scaled(column)], dtype=object)
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for members in frame["members"]:
-                ids = np.array([m["node"] for m in members])
-                x = np.frombuffer(b"".join([m["vector"] for m in members]), "f2").reshape(len(ids), -1).astype(np.float32)
-                yield _best(ids, _unit(x), 6)
-    small = stored(spark, nodes.select("node", short("vector").alias("vector")), "vectors")
-    graph = _first_graph(nodes, 1).union(_first_graph(nodes, 2))
-    graph = stored(spark, _nearest(graph), "graph")
+def neighbour_graph(spark: SparkSession, vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """(node, found): about the NEIGHBOURS nearest other nodes of each node, nearest first, from (node,
+    vector) with vectors of length one in half precision."""
+    graph = stored(spark, _nearest(_first_graph(vectors)), "graph")
     for _ in range(rounds):
-        hubs = _both_ways(graph).join(small, "node").groupBy("hub").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
-        more = hubs.select("members").mapInPandas(_gathered(compare), _FOUND)
-        graph = stored(spark, _nearest(graph.union(more)), "graph")
+        hubs = _both_ways(graph).join(vectors, "node").groupBy("hub").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
+        graph = stored(spark, _nearest(_flat(graph).union(hubs.select("members").mapInArrow(_compare_hubs, _LINKS))), "graph")
     return graph
 
 
-def _scaled(column: pd.Series) -> list[bytes]:
-    return [row.tobytes() for row in _unit(_rows(column)).astype(np.float32)]
-
-
-def _gathered(function):
-    """Join small frames, as one a group is slow to send."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, n = [], 0
-        for frame in function(frames):
-            held.append(frame)
-            n += len(frame)
-            if n >= 5000:
-                yield pd.concat(held)
-                held, n = [], 0
-        if held:
-            yield pd.concat(held)
-    return run
+@F.pandas_udf(T.FloatType())
+def _nearness(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(np.round(np.einsum("ij,ij->i", _rows(a, "f2").astype("f4"), _rows(b, "f2").astype("f4")), 4))
 
 
 @F.pandas_udf(T.DoubleType())
 def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    x, y = _rows(a), _rows(b)
+    x, y = _rows(a, "f4").astype("f8"), _rows(b, "f4").astype("f8")
     return pd.Series((x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)))
 
 
-def search(spark: SparkSession, nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query, found): the nearest nodes that a greedy search finds for each (query, vector)."""
-    entries = nodes.orderBy(F.xxhash64("node"), "node").limit(ENTRIES).collect()
-    ids, points = np.array([e.node for e in entries]), _unit(_rows(pd.Series([bytes(e.vector) for e in entries])))
-
-    @F.pandas_udf(_NEAR)
-    def start(column: pd.Series) -> pd.Series:
-        near = _unit(_rows(column)) @ points.T
-        order = np.argsort(-near, 1)[:, :beam]
-        return pd.Series([[{"near": a, "node": b} for a, b in zip(near[i, o].tolist(), ids[o].tolist())] for i, o in enumerate(order)])
-    paths = stored(spark, _both_ways(graph).groupBy("hub").agg(F.collect_list("node").alias("next")), "paths")
-    state = stored(spark, queries.select("query", "vector", start("vector").alias("found"), F.array().cast("array<bigint>").alias("left")), "search")
-    points_of = state.select("query", "vector")
-    points_of = F.broadcast(points_of) if state.count() <= FEW else points_of
+def search(spark: SparkSession, vectors: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    """(node, found): the nearest nodes that a greedy search finds for each node of ``queries``, itself first.
+
+    Each round moves on from all nodes of the beam that it hasn't left yet, until none is new."""
+    paths = stored(spark, _both_ways(graph).groupBy("hub").agg(F.collect_set("node").alias("next")), "paths")
+    itself = F.array(F.struct(F.lit(2.0).alias("near"), F.col("node"))).cast(_NEAR)
+    begun = queries.join(vectors, "node").join(graph, "node", "left")
+    state = stored(spark, begun.select("node", "vector", F.concat(itself, F.coalesce("found", F.array().cast(_NEAR))).alias("found"), F.array().cast("array<bigint>").alias("left")), "search")
     for _ in range(HOPS):
-        open_ = F.slice(F.filter("found", lambda f: ~F.array_contains("left", f["node"])), 1, STEPS)
-        state = state.withColumn("open", F.transform(open_, lambda f: f["node"]))
-        known = F.transform("found", lambda f: f["node"])
-        new = (state.select("query", known.alias("known"), F.explode("open").alias("hub")).join(paths, "hub")
-               .groupBy("query").agg(F.array_except(F.array_distinct(F.flatten(F.collect_list("next"))), F.first("known")).alias("new")))
-        asked = new.select("query", F.explode("new").alias("node")).join(nodes.select("node", F.col("vector").alias("v")), "node")
-        met = (asked.join(points_of, "query").withColumn("near", _cosine("vector", "v"))
-               .groupBy("query").agg(F.collect_list(F.struct("near", "node")).alias("met")))
-        merged = F.slice(F.sort_array(F.concat("found", F.coalesce("met", F.array().cast(_NEAR))), asc=False), 1, beam)
-        state = stored(spark, state.join(met, "query", "left").select("query", "vector", merged.alias("found"), F.array_union("left", "open").alias("left")), "search")
+        steps = F.transform(F.filter("found", lambda f: ~F.array_contains("left", f["node"])), lambda f: f["node"])
+        asked = (state.select(F.col("node").alias("query"), F.explode(steps).alias("hub")).join(paths, "hub")
+                 .select("query", F.explode("next").alias("node")).filter("query <> node").distinct())
+        met = (asked.join(vectors.withColumnRenamed("vector", "v"), "node").select("v", F.struct("node").alias("to"), F.col("query").alias("node"))
+               .join(state.select("node", "vector"), "node")
+               .groupBy("node").agg(F.collect_list(F.struct(_nearness("vector", "v").alias("near"), F.col("to.node"))).alias("met")))
+        merged = F.sort_array(F.array_distinct(F.concat("found", F.coalesce("met", F.array().cast(_NEAR)))), asc=False)
+        state = stored(spark, state.join(met, "node", "left").select("node", "vector", F.slice(merged, 1, beam).alias("found"), F.array_union("left", steps).alias("left")), "search")
         if state.filter(F.exists("found", lambda f: ~F.array_contains("left", f["node"]))).isEmpty():
             break
-    return state.select("query", "found")
+    return state.select("node", "found")
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: Column, n: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -176,12 +191,12 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: Column,
     rows = stored(spark, usable(vectors.filter(F.col(id_col).isNotNull()), id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     # A node stands for all its copies; of these, only the first few can be among the nearest.
     members = top_per_group(rows, ["vector"], [F.col("id")], n + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    nodes = stored(spark, members.select(F.col("ids")[0].alias("node"), "vector", "ids"), "nodes")
+    nodes = stored(spark, members.select(F.col("ids")[0].alias("node"), "vector", "ids", _short("vector").alias("short")), "nodes")
     asked = rows.withColumnRenamed("id", id_col).filter(queries).select(F.col(id_col).alias("query"), "vector")
-    if asked.isEmpty():
-        return spark.createDataFrame([], f"query_id long, rank int, {id_col} long, score double")
-    found = search(spark, nodes, neighbour_graph(spark, nodes), asked)
-    hits = found.select("query", F.explode(F.slice("found", 1, 4 * n)).alias("f")).join(nodes, F.col("f.node") == F.col("node"))
-    each = hits.select("query", F.explode("ids").alias("id"), F.col("vector").alias("v")).filter("query <> id").join(asked, "query")
+    asked = stored(spark, asked.join(nodes.select("vector", "node"), "vector"), "queries")
+    short = nodes.select("node", F.col("short").alias("vector"))
+    found = search(spark, short, neighbour_graph(spark, short), asked.select("node").distinct(), max(BEAM, 4 * n))
+    hits = found.select(F.col("node").alias("start"), F.explode("found").alias("f")).select("start", "f.node").join(nodes.select("node", "ids", F.col("vector").alias("v")), "node")
+    each = hits.drop("node").join(asked, F.col("start") == F.col("node")).select("query", F.explode("ids").alias("id"), "vector", "v").filter("query <> id")
     scored = each.select(F.col("query").alias("query_id"), F.col("id").alias(id_col), _cosine("vector", "v").alias("score"))
     return top_per_group(scored, ["query_id"], [F.desc("score"), F.col(id_col)], n).select("query_id", F.col("rank").cast("int").alias("rank"), id_col, "score")
