@@ -221,6 +221,55 @@ def quote_return_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.min_by("trade_date", F.struct("ret", -day)).alias("worst_day"))
 
 
+def quote_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's deepest fall of the close from an earlier peak, and the first bar that made up for it.
+
+    Equal falls go to the earliest trough, equal peaks to the earliest bar. All steps share one
+    partitioning by symbol; a symbol's series spans a fixed calendar, so its window stays bounded."""
+    so_far = Window.partitionBy("symbol").orderBy("trade_date")
+    bars = _bars(spark, folder).select("symbol", "trade_date", "close").withColumn(
+        "peak", F.max(F.struct("close", (-F.unix_date("trade_date")).alias("day"))).over(so_far))
+    fall = F.struct((F.col("close") / F.col("peak.close") - 1.0).alias("drawdown"), "trade_date", "close", "peak")
+    worst = bars.withColumn("worst", F.min(fall).over(Window.partitionBy("symbol")))
+    made_up = (F.col("trade_date") > F.col("worst.trade_date")) & (F.col("close") >= F.col("worst.peak.close"))
+    found = worst.groupBy("symbol").agg(F.first("worst").alias("worst"),
+                                        F.min(F.when(made_up, F.col("trade_date"))).alias("recovered"))
+    fell = lambda value: F.when(F.col("worst.drawdown") < 0, value)
+    return found.select(
+        "symbol", F.col("worst.drawdown").alias("max_drawdown"),
+        fell(F.date_from_unix_date(-F.col("worst.peak.day"))).alias("peak_date"),
+        fell(F.col("worst.peak.close")).alias("peak_close"),
+        fell(F.col("worst.trade_date")).alias("trough_date"),
+        fell(F.col("worst.close")).alias("trough_close"), fell(F.col("recovered")).alias("recovered_date"))
+
+
+def bar_returns(bars: DataFrame) -> DataFrame:
+    """(symbol, trade_date, ret): change of the close since the symbol's previous bar, NULL for its first."""
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    return bars.select("symbol", "trade_date", (F.col("close") / F.lag("close").over(w) - 1.0).alias("ret"))
+
+
+def market_returns(returns: DataFrame) -> DataFrame:
+    """(trade_date, market): mean return of all symbols on each date, every symbol weighing the same."""
+    return returns.filter("ret IS NOT NULL").groupBy("trade_date").agg(F.avg("ret").alias("market"))
+
+
+def market_return_beta(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """How strongly each symbol moves with the market: slope and correlation of its daily returns on the
+    market's. With ``out_path``, the market's returns are also written there as a table."""
+    returns = bar_returns(_bars(spark, folder))
+    market = market_returns(returns)
+    if out_path is not None:
+        market.write.mode("overwrite").parquet(out_path)
+        market = spark.read.parquet(out_path)
+    both = returns.join(market, "trade_date", "left").withColumn("market", F.when(F.col("ret").isNotNull(), F.col("market")))
+    varies = lambda c: F.min(c) < F.max(c)
+    return both.groupBy("symbol").agg(
+        F.count("ret").alias("returns"),
+        F.when(varies("market"), F.try_divide(F.covar_pop("ret", "market"), F.var_pop("market"))).alias("beta"),
+        F.when(varies("market") & varies("ret"), F.corr("ret", "market")).alias("market_corr"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named daily_quotes.
 
 VALID_BARS_SQL = """
@@ -369,3 +418,32 @@ FROM (SELECT symbol, trade_date,
 WHERE ret IS NOT NULL
 GROUP BY symbol
 """
+
+QUOTE_DRAWDOWNS_SQL = f"""
+WITH b AS ({VALID_BARS_SQL}),
+     p AS (SELECT symbol, trade_date, close,
+                  max(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS peak FROM b),
+     t AS (SELECT *, close / peak - 1.0 AS fall,
+                  row_number() OVER (PARTITION BY symbol ORDER BY close / peak - 1.0, trade_date) AS rn FROM p)
+SELECT symbol, fall AS max_drawdown,
+       CASE WHEN fall < 0 THEN (SELECT min(trade_date) FROM b WHERE b.symbol = t.symbol AND b.close = t.peak) END AS peak_date,
+       CASE WHEN fall < 0 THEN peak END AS peak_close,
+       CASE WHEN fall < 0 THEN trade_date END AS trough_date,
+       CASE WHEN fall < 0 THEN close END AS trough_close,
+       CASE WHEN fall < 0 THEN (SELECT min(trade_date) FROM b WHERE b.symbol = t.symbol
+                                AND b.trade_date > t.trade_date AND b.close >= t.peak) END AS recovered_date
+FROM t WHERE rn = 1
+"""
+
+MARKET_RETURN_BETA_SQL = f"""
+WITH r AS (SELECT symbol, trade_date,
+                  close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1.0 AS ret
+           FROM ({VALID_BARS_SQL}) b),
+     m AS (SELECT trade_date, avg(ret) AS market FROM r WHERE ret IS NOT NULL GROUP BY 1)
+SELECT symbol, count(ret) AS returns,
+       CASE WHEN min(market) < max(market) THEN covar_pop(ret, market) / var_pop(market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(ret) < max(ret) THEN corr(ret, market) END AS market_corr
+FROM (SELECT r.symbol, r.ret, CASE WHEN r.ret IS NOT NULL THEN m.market END AS market
+      FROM r LEFT JOIN m USING (trade_date)) j
+GROUP BY symbol
+"""

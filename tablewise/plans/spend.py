@@ -134,6 +134,23 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple
     return spark.createDataFrame(rows, SWEEP_SCHEMA)
 
 
+def spend_outlier_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose spend in a category lies beyond 1.5 interquartile ranges of their channel, measured
+    on a logarithmic scale; one row per account and category.
+
+    Quartiles are exact. Their aggregation keeps one count per different amount, not per account."""
+    spends = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spend")) for c in SPEND]))
+    long = accounts(spark, folder).select("account_id", "channel", spends)
+    quartile = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY spend)").cast("double")
+    quartiles = long.groupBy("channel", "column_name").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    spread = F.pow((1 + F.col("q3")) / (1 + F.col("q1")), 1.5)
+    limits = quartiles.select("channel", "column_name", ((1 + F.col("q1")) / spread - 1).alias("lower_limit"),
+                              ((1 + F.col("q3")) * spread - 1).alias("upper_limit"))
+    outside = (F.col("spend") > F.col("upper_limit")) | (F.col("spend") < F.col("lower_limit"))
+    return long.join(limits, ["channel", "column_name"]).filter(outside).select(
+        "account_id", "column_name", "channel", "spend", "lower_limit", "upper_limit")
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named spend_accounts.
 
 VALID_ACCOUNTS_SQL = """
@@ -176,3 +193,15 @@ SELECT CAST(g.cluster AS INTEGER) AS cluster, count(c.d) AS accounts, coalesce(s
        count(c.d) / sum(count(c.d)) OVER () AS share
 FROM g LEFT JOIN c USING (cluster) GROUP BY g.cluster
 """
+
+SPEND_OUTLIER_ACCOUNTS_SQL = f"""
+WITH a AS ({VALID_ACCOUNTS_SQL}),
+     l AS ({' UNION ALL '.join(f"SELECT account_id, channel, '{c}' AS column_name, {c} AS spend FROM a" for c in SPEND)}),
+     s AS (SELECT channel, column_name, spend, cume_dist() OVER (PARTITION BY channel, column_name ORDER BY spend) AS upto FROM l),
+     q AS (SELECT channel, column_name, min(spend) FILTER (WHERE upto >= 0.25) AS q1,
+                  min(spend) FILTER (WHERE upto >= 0.75) AS q3 FROM s GROUP BY 1, 2),
+     f AS (SELECT channel, column_name, (1.0 + q1) / power((1.0 + q3) / (1.0 + q1), 1.5) - 1 AS lower_limit,
+                  (1.0 + q3) * power((1.0 + q3) / (1.0 + q1), 1.5) - 1 AS upper_limit FROM q)
+SELECT account_id, column_name, channel, spend, lower_limit, upper_limit
+FROM l JOIN f USING (channel, column_name) WHERE spend > upper_limit OR spend < lower_limit
+"""
