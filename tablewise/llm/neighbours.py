@@ -1,34 +1,30 @@
-"""Approximate nearest neighbours by cosine over a neighbour graph.
+"""Nearest neighbours by cosine, found by comparing every query with every vector.
 
-The graph is built by descent: starting from neighbours found in sorted blocks, each round compares the
-neighbours of every vector with each other, as neighbours of neighbours are often neighbours. A search
-starts at the query's own place in the graph and moves on to the neighbours of the nearest vectors found
-so far. Equal vectors are one node of the graph, so a crowd of copies can't cut itself off.
+Queries go to all tasks in groups of bounded size. Each task multiplies them with its share of the vectors
+and keeps the nearest. No vector is passed over, so the work grows with queries times vectors. Equal vectors
+are compared once, as one node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.ordering import top_per_group
 from .scratch import stored
 
-#: Neighbours of a node in the graph, rounds of descent, orders that give the first graph, and vectors
-#: that are neighbours in such an order and compared with each other.
-NEIGHBOURS, ROUNDS, ORDERS, BLOCK = 24, 3, 3, 1024
-#: Nodes that a search keeps, and the most rounds it takes.
-BEAM, HOPS = 160, 3
-#: Groups of neighbours that are compared at a time.
-HUBS = 512
-_LINKS = "node long, other long, near float"
-_NEAR = "array<struct<near:float,node:bigint>>"
+#: Bytes of query vectors that all tasks get at a time.
+GROUP_BYTES = 32 << 20
+#: Vectors that a task compares at most, about, and the fewest tasks.
+SHARE, TASKS = 32_768, 16
+#: Queries and vectors of one matrix product, and pairs whose cosines are computed one by one at a time.
+QUERIES, VECTORS, PAIRS = 2048, 2048, 1 << 16
 
 
 def _rows(column: pd.Series | list[bytes], kind: str) -> np.ndarray:
@@ -53,150 +49,88 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return v.filter(F.size("v") == (lengths.n if lengths else 0)).select("id", packed("v").alias("vector"))
 
 
-@F.pandas_udf(T.BinaryType())
-def _short(column: pd.Series) -> pd.Series:
-    """Float32 vectors at length one, in half precision: enough to find candidates."""
-    return pd.Series([v.tobytes() for v in _unit(_rows(column, "f4").astype("f8")).astype("f2")], dtype=object)
-
-
-def _links(node: np.ndarray, other: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-    """The nearest NEIGHBOURS different others of each node, so that a popular node ships few rows."""
-    near = np.round(near, 4)  # so that a pair has one value wherever it is compared
-    order = np.lexsort((other, -near, node))
-    node, other, near = node[order], other[order], near[order]
-    new = (node != other) & ((np.diff(node, prepend=-1) != 0) | (np.diff(other, prepend=-1) != 0))
-    node, other, near = node[new], other[new], near[new]
-    first = np.flatnonzero(np.diff(node, prepend=node[:1] - 1))
-    rank = np.arange(len(node)) - np.repeat(first, np.diff(np.append(first, len(node))))
-    kept = rank < NEIGHBOURS
-    return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(other[kept]), pa.array(near[kept], pa.float32())], ["node", "other", "near"])
-
-
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the vectors of each run of BLOCK rows."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, BLOCK):
-            part = batch.slice(at, BLOCK)
-            ids, x = part.column("node").to_numpy(), _rows(part.column("vector").to_pylist(), "f2").astype("f4")
-            near = x @ x.T
-            n = min(NEIGHBOURS + 1, len(ids))
-            best = np.argpartition(-near, n - 1, 1)[:, :n]
-            yield _links(np.repeat(ids, n), ids[best.ravel()], np.take_along_axis(near, best, 1).ravel())
-
-
-def _compare_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the members of each hub, all hubs of a portion at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, HUBS):
-            members = batch.column("members").slice(at, HUBS)
-            sizes, flat = members.value_lengths().to_numpy(), members.flatten()
-            ids, x = flat.field("node").to_numpy(), _rows(flat.field("vector").to_pylist(), "f2")
-            hub = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            table = np.zeros((len(sizes), sizes.max(), x.shape[1]), "f4")
-            table[hub, place] = x
-            names = np.full(table.shape[:2], -1)
-            names[hub, place] = ids
-            near = table @ table.transpose(0, 2, 1)
-            near[np.broadcast_to(names[:, None, :] < 0, near.shape)] = -2
-            near[names[:, :, None] == names[:, None, :]] = -2
-            n = min(12, near.shape[2])
-            best = np.argpartition(-near, n - 1, 2)[:, :, :n]
-            near = np.take_along_axis(near, best, 2)
-            others = names[np.arange(len(names))[:, None, None], best]
-            real = near > -2
-            real &= names[:, :, None] >= 0
-            yield _links(np.broadcast_to(names[:, :, None], real.shape)[real], others[real], near[real])
-
-
-def _nearest(links: DataFrame) -> DataFrame:
-    """(node, found): the nearest NEIGHBOURS of each node, nearest first."""
-    found = F.sort_array(F.collect_set(F.struct("near", F.col("other").alias("node"))), asc=False)
-    return links.groupBy("node").agg(F.slice(found, 1, NEIGHBOURS).alias("found"))
-
-
-def _flat(graph: DataFrame) -> DataFrame:
-    return graph.select("node", F.explode("found").alias("f")).select("node", F.col("f.node").alias("other"), "f.near")
-
-
-def _first_graph(vectors: DataFrame) -> DataFrame:
-    """Links between vectors that lie on the same sides of random planes, in several orders."""
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def sides(column: pd.Series) -> pd.Series:
-        x = _rows(column, "f2").astype("f4")
-        planes = np.random.default_rng(1).normal(size=(x.shape[1], ORDERS * 24)).astype("f4")
-        return pd.Series(list(((x @ planes > 0).reshape(len(x), ORDERS, 24) @ (1 << np.arange(24))).astype("i8")))
-    placed = vectors.select("node", "vector", F.posexplode(sides("vector")).alias("turn", "side"))
-    order = ["turn", "side", "node"]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("node", "vector").mapInArrow(_compare_blocks, _LINKS)
-
-
-def _both_ways(graph: DataFrame) -> DataFrame:
-    """Links (hub, node): each node's neighbours, and the nearest of those that have it as theirs."""
-    links = _flat(graph)
-    back = top_per_group(links, ["other"], [F.desc("near"), F.col("node")], NEIGHBOURS)
-    return links.select(F.col("node").alias("hub"), F.col("other").alias("node")).union(back.select(F.col("other").alias("hub"), "node"))
-
-
-def neighbour_graph(spark: SparkSession, vectors: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(node, found): about the NEIGHBOURS nearest other nodes of each node, nearest first, from (node,
-    vector) with vectors of length one in half precision."""
-    graph = stored(spark, _nearest(_first_graph(vectors)), "graph")
-    for _ in range(rounds):
-        hubs = _both_ways(graph).join(vectors, "node").groupBy("hub").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
-        graph = stored(spark, _nearest(_flat(graph).union(hubs.select("members").mapInArrow(_compare_hubs, _LINKS))), "graph")
-    return graph
-
-
-@F.pandas_udf(T.FloatType())
-def _nearness(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(np.round(np.einsum("ij,ij->i", _rows(a, "f2").astype("f4"), _rows(b, "f2").astype("f4")), 4))
-
-
-@F.pandas_udf(T.DoubleType())
-def _cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    x, y = _rows(a, "f4").astype("f8"), _rows(b, "f4").astype("f8")
-    return pd.Series((x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)))
-
-
-def search(spark: SparkSession, vectors: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(node, found): the nearest nodes that a greedy search finds for each node of ``queries``, itself first.
-
-    Each round moves on from all nodes of the beam that it hasn't left yet, until none is new."""
-    paths = stored(spark, _both_ways(graph).groupBy("hub").agg(F.collect_set("node").alias("next")), "paths")
-    itself = F.array(F.struct(F.lit(2.0).alias("near"), F.col("node"))).cast(_NEAR)
-    begun = queries.join(vectors, "node").join(graph, "node", "left")
-    state = stored(spark, begun.select("node", "vector", F.concat(itself, F.coalesce("found", F.array().cast(_NEAR))).alias("found"), F.array().cast("array<bigint>").alias("left")), "search")
-    for _ in range(HOPS):
-        steps = F.transform(F.filter("found", lambda f: ~F.array_contains("left", f["node"])), lambda f: f["node"])
-        asked = (state.select(F.col("node").alias("query"), F.explode(steps).alias("hub")).join(paths, "hub")
-                 .select("query", F.explode("next").alias("node")).filter("query <> node").distinct())
-        met = (asked.join(vectors.withColumnRenamed("vector", "v"), "node").select("v", F.struct("node").alias("to"), F.col("query").alias("node"))
-               .join(state.select("node", "vector"), "node")
-               .groupBy("node").agg(F.collect_list(F.struct(_nearness("vector", "v").alias("near"), F.col("to.node"))).alias("met")))
-        merged = F.sort_array(F.array_distinct(F.concat("found", F.coalesce("met", F.array().cast(_NEAR)))), asc=False)
-        state = stored(spark, state.join(met, "node", "left").select("node", "vector", F.slice(merged, 1, beam).alias("found"), F.array_union("left", steps).alias("left")), "search")
-        if state.filter(F.exists("found", lambda f: ~F.array_contains("left", f["node"]))).isEmpty():
-            break
-    return state.select("node", "found")
+def _cosines(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Cosine of each row of x and the same row of y; a pair has one value wherever it stands."""
+    return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
+
+
+class _Nearest:
+    """The ``n`` nearest nodes of each of some queries among all vectors seen; ties go to the smaller node."""
+
+    def __init__(self, queries: np.ndarray, n: int) -> None:
+        self.queries, self.unit, self.n = queries, _unit(queries), n
+        self.query, self.node, self.score = np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0)
+        self.bar = np.full(len(queries), -np.inf)  # score of the n-th nearest
+        self.error = 4 * queries.shape[1] * np.finfo("f8").eps  # more than a matrix product's rounding
+
+    def see(self, nodes: np.ndarray, x: np.ndarray, unit: np.ndarray) -> None:
+        near = self.unit @ unit.T
+        close = near >= self.bar[:, None] - self.error
+        if close.sum() > 4 * self.n * len(near) and len(nodes) > self.n:
+            bar = np.maximum(self.bar, np.partition(near, -self.n, 1)[:, -self.n] - self.error)
+            close = near >= bar[:, None] - self.error
+        q, v = np.nonzero(close)
+        scores = [_cosines(self.queries[q[at:at + PAIRS]], x[v[at:at + PAIRS]]) for at in range(0, len(q), PAIRS)]
+        query, node, score = np.append(self.query, q), np.append(self.node, nodes[v]), np.concatenate([self.score, *scores])
+        order = np.lexsort((node, -score, query))
+        query = query[order]
+        first = np.flatnonzero(np.diff(query, prepend=-1))
+        rank = np.arange(len(query)) - np.repeat(first, np.diff(np.append(first, len(query))))
+        kept = rank < self.n
+        self.query, self.node, self.score = query[kept], node[order][kept], score[order][kept]
+        last = rank[kept] == self.n - 1
+        self.bar[self.query[last]] = self.score[last]
+
+
+def _comparison(queries: pa.Table, n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives (start, node, score) of the ``n`` nodes of a task that are nearest to each query."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not queries.num_rows:
+            return
+        starts, asked = queries["node"].to_numpy(), _rows(queries["vector"].to_pylist(), "f4").astype("f8")
+        groups = [_Nearest(asked[at:at + QUERIES], n) for at in range(0, len(asked), QUERIES)]
+        for batch in batches:
+            for at in range(0, batch.num_rows, VECTORS):
+                part = batch.slice(at, VECTORS)
+                nodes, x = part.column("node").to_numpy(), _rows(part.column("vector").to_pylist(), "f4").astype("f8")
+                unit = _unit(x)
+                for group in groups:
+                    group.see(nodes, x, unit)
+        for k, group in enumerate(groups):
+            yield pa.RecordBatch.from_arrays([pa.array(starts[group.query + k * QUERIES]), pa.array(group.node), pa.array(group.score)], ["start", "node", "score"])
+    return compare
+
+
+def nearest_nodes(spark: SparkSession, nodes: DataFrame, queries: DataFrame, n: int) -> DataFrame:
+    """(start, node, score, rank): the ``n`` nearest of all ``nodes`` to each of ``queries``, both (node,
+    vector) with different vectors of float32 bytes. A query that is a node is among its own nearest."""
+    size = queries.agg(F.sum(F.length("vector"))).first()[0] or 0
+    groups, tasks = size // GROUP_BYTES + 1, max(TASKS, nodes.count() // SHARE + 1)
+    found = []
+    for k in range(groups):
+        group = queries.filter(F.pmod(F.xxhash64("node"), F.lit(groups)) == k).select("node", "vector").toArrow()
+        compared = nodes.select("node", "vector").repartition(tasks).mapInArrow(_comparison(group, n), "start long, node long, score double")
+        found.append(stored(spark, compared, "found"))
+    return top_per_group(reduce(DataFrame.union, found), ["start"], [F.desc("score"), F.col("node")], n)
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, queries: Column, n: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """The ``n`` nearest other rows found for each row that ``queries`` selects: query_id, rank from 1, the
-    id and score, the cosine in double precision. Ties go to the smaller id.
+    """The ``n`` nearest other rows for each row that ``queries`` selects: query_id, rank from 1, the id and
+    score, the cosine in double precision. Ties go to the smaller id.
 
     Null, zero and non-finite vectors take no part, nor do null ids. Rows of one id count once, by any one
-    of their vectors. Fewer candidates give fewer rows; an empty table gives none."""
+    of their vectors. Fewer other rows than ``n`` are all returned; an empty table gives none."""
     rows = stored(spark, usable(vectors.filter(F.col(id_col).isNotNull()), id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     # A node stands for all its copies; of these, only the first few can be among the nearest.
     members = top_per_group(rows, ["vector"], [F.col("id")], n + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    nodes = stored(spark, members.select(F.col("ids")[0].alias("node"), "vector", "ids", _short("vector").alias("short")), "nodes")
+    nodes = stored(spark, members.select(F.col("ids")[0].alias("node"), "vector", "ids"), "nodes")
     asked = rows.withColumnRenamed("id", id_col).filter(queries).select(F.col(id_col).alias("query"), "vector")
     asked = stored(spark, asked.join(nodes.select("vector", "node"), "vector"), "queries")
-    short = nodes.select("node", F.col("short").alias("vector"))
-    found = search(spark, short, neighbour_graph(spark, short), asked.select("node").distinct(), max(BEAM, 4 * n))
-    hits = found.select(F.col("node").alias("start"), F.explode("found").alias("f")).select("start", "f.node").join(nodes.select("node", "ids", F.col("vector").alias("v")), "node")
-    each = hits.drop("node").join(asked, F.col("start") == F.col("node")).select("query", F.explode("ids").alias("id"), "vector", "v").filter("query <> id")
-    scored = each.select(F.col("query").alias("query_id"), F.col("id").alias(id_col), _cosine("vector", "v").alias("score"))
-    return top_per_group(scored, ["query_id"], [F.desc("score"), F.col(id_col)], n).select("query_id", F.col("rank").cast("int").alias("rank"), id_col, "score")
+    # One more than asked for, as a query is its own nearest.
+    found = nearest_nodes(spark, nodes, asked.select("node", "vector").distinct(), n + 1)
+    each = found.drop("rank").join(nodes.select("node", "ids"), "node").select("start", "score", F.explode("ids").alias("id"))
+    best = top_per_group(each, ["start"], [F.desc("score"), F.col("id")], n + 1).drop("rank")
+    others = best.join(asked.select("query", F.col("node").alias("start")), "start").filter("query <> id")
+    ranked = top_per_group(others, ["query"], [F.desc("score"), F.col("id")], n)
+    return ranked.select(F.col("query").alias("query_id"), F.col("rank").cast("int").alias("rank"), F.col("id").alias(id_col), "score")

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tablewise.llm.neighbours import nearest_neighbours
 
@@ -27,3 +28,28 @@ def test_search_finds_what_all_pairs_give(spark):
     assert nearest_neighbours(spark, df.limit(0), F.lit(True)).count() == 0
     few = nearest_neighbours(spark, df.filter("vec_id in (1, 2)"), F.lit(True)).collect()
     assert sorted((r.query_id, r.vec_id) for r in few) == [(1, 2), (2, 1)]
+
+
+def _exact(x, query, n=5):
+    """Ids and cosines of the nearest others, from all pairs in double precision."""
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = unit @ unit[query]
+    near[query] = -2
+    best = np.lexsort((np.arange(len(x)), -near))[:n]
+    return best.tolist(), near[best]
+
+
+def _check(spark, x, step):
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": list(x)})
+    got = {}
+    for r in nearest_neighbours(spark, spark.createDataFrame(table), F.col("vec_id") % step == 0).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r)
+    assert sorted(got) == list(range(0, len(x), step))
+    for query, rows in got.items():
+        ids, near = _exact(x, query)
+        assert [r.vec_id for r in rows] == ids and np.allclose([r.score for r in rows], near, rtol=0, atol=1e-12)
+
+
+def test_nearest_are_found_among_unrelated_vectors(spark):
+    """Without clusters, the neighbours of a vector's neighbours say nothing about its own."""
+    _check(spark, np.random.default_rng(5).normal(size=(20_000, 64)).astype(np.float32), 400)
