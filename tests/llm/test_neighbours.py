@@ -53,3 +53,10 @@ def _check(spark, x, step):
 def test_nearest_are_found_among_unrelated_vectors(spark):
     """Without clusters, the neighbours of a vector's neighbours say nothing about its own."""
     _check(spark, np.random.default_rng(5).normal(size=(20_000, 64)).astype(np.float32), 400)
+
+
+def test_nearest_are_found_in_a_crowd_of_slightly_changed_copies(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(1500, 64))
+    x[300:1200] = x[300] * (1 + 1e-3 * rng.normal(size=(900, 64))) * rng.uniform(0.5, 2, (900, 1))
+    _check(spark, x.astype(np.float32), 30)
