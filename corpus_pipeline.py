@@ -6,7 +6,7 @@ checkpoint folder, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm import language, mixing, packing, passages, simhash
@@ -21,10 +21,19 @@ def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return named.filter(F.col("lang") != language.UNKNOWN)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """Tells all different rows apart and orders them by id, null last, then by a hash of the whole row."""
+    # A hash passes over nulls, so it also gets their places.
+    whole = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns), *(F.col(f"`{c}`").isNull() for c in docs.columns))
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", whole.alias("row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(spark, docs)
-    return docs.join(groups.select(F.col("component_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep one row of each group of near copies, the first by ``row_key``; of equal rows, any one."""
+    keyed = docs.withColumn("key", row_key(docs))
+    groups = simhash.near_duplicates(spark, keyed, id_col="key")
+    first = keyed.join(groups.select(F.col("component_id").alias("key")).distinct(), "key", "left_semi")
+    return first.dropDuplicates(["key"]).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +50,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources come near their target weights.
 
-    A document comes as often as the mix takes its first word. Rows of one id count as one document."""
-    starts = mixing.mix(spark, docs)[0].groupBy("doc_id").agg(F.sum("starts").cast("int").alias("starts")).filter("starts > 0")
-    repeated = docs.dropDuplicates(["doc_id"]).join(starts, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("starts"))))
+    A document comes as often as the mix takes its first word. Equal rows come as often as all of them
+    together."""
+    keyed = docs.withColumn("key", row_key(docs))
+    starts = mixing.mix(spark, keyed, id_col="key")[0].groupBy("key").agg(F.sum("starts").cast("int").alias("starts")).filter("starts > 0")
+    repeated = keyed.dropDuplicates(["key"]).join(starts, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("starts"))))
     return repeated.select(*docs.columns)
 
 
