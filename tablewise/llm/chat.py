@@ -1,7 +1,8 @@
 """Training text from conversations that come in different layouts.
 
-A layout is known by a hash of its nested field paths. The hash selects a declarative mapping to turns of
-a role and a text; turns are then written in one template, with a mask of the text to learn from.
+A record's layout is known by a hash of the nested field paths that it fills, so one table can hold several
+layouts. The hash selects a declarative mapping to turns of a role and a text; turns are then written in one
+template, with a mask of the text to learn from.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,24 +65,55 @@ def field_paths(kind: T.DataType, at: str = "") -> list[str]:
     return [at]
 
 
-def canonical_turns(records: Column, kind: T.StructType, layouts: list[Layout] = LAYOUTS) -> Column:
-    """Turns of a struct column whose fields have one of the layouts; null texts and roles are empty.
+def _choices(layouts: list[Layout]) -> dict[str, int]:
+    """Hash of the paths that a record may fill: number of the layout with the fewest fields that has them all."""
+    found: dict[str, int] = {}
+    for k in sorted(range(len(layouts)), key=lambda k: len(set(layouts[k].paths()))):
+        paths, always = sorted(set(layouts[k].paths())), [f"{m[0]}[]"] if (m := layouts[k].messages) else []
+        for n in range(len(paths), -1 if always else 0, -1):
+            for some in combinations(paths, n):
+                found.setdefault(fingerprint([*always, *some]), k)
+    return found
+
+
+def _filled(records: Column, path: str) -> Column:
+    """Whether a record fills a path: a field that isn't null, a list with elements, or a field of any of these."""
+    name, listed, field = path.partition("[]")
+    if field:
+        return F.exists(records[name], lambda m: m[field[1:]].isNotNull())
+    return F.size(records[name]) > 0 if listed else records[name].isNotNull()
+
 
-    An unknown layout raises a ValueError that names its fields."""
-    known = {fingerprint(layout.paths()): layout for layout in layouts}
-    layout = known.get(fingerprint(field_paths(kind)))
-    if layout is None:
-        raise ValueError(f"no layout has the fields {sorted(field_paths(kind))}")
+def _turns(records: Column, layout: Layout) -> Column:
     text = lambda c: F.coalesce(c.cast("string"), F.lit(""))
     if layout.messages:
         name, role, content = layout.messages
         named = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-        turns = F.transform(records[name], lambda m: F.struct(F.coalesce(F.get(F.array(named[text(m[role])]), F.lit(0)), text(m[role])).alias("role"), text(m[content]).alias("text")))
-        return F.coalesce(turns, F.array().cast(TURNS))
+        return F.transform(records[name], lambda m: F.struct(F.coalesce(F.get(F.array(named[text(m[role])]), F.lit(0)), text(m[role])).alias("role"), text(m[content]).alias("text")))
     joined = lambda fields: text(records[fields[0]]) if len(fields) == 1 else F.array_join(F.filter(F.array(*(text(records[f]) for f in fields)), lambda t: t != ""), "\n\n")
     return F.array(*(F.struct(F.lit(role).alias("role"), joined(fields).alias("text")) for role, fields in layout.turns)).cast(TURNS)
 
 
+def canonical_turns(records: Column, kind: T.StructType, layouts: list[Layout] = LAYOUTS) -> Column:
+    """Turns of a struct column whose records each fill the fields of one of the layouts.
+
+    Null texts and roles are empty. Fields that no layout has are passed over, but a record that fills only
+    these, or fields that no layout has together, is an error that names them; so is a column without the
+    fields of any layout, as a ValueError. A record that fills nothing has no turns."""
+    there = set(field_paths(kind))
+    usable = [layout for layout in layouts if there.issuperset(layout.paths())]
+    if not usable:
+        raise ValueError(f"no layout has the fields {sorted(there)}")
+    used = {path for layout in layouts for path in layout.paths()} & there
+    paths = sorted(used | {path.partition("[]")[0] + "[]" for path in used if "[]" in path})
+    names = F.array_join(F.array(*(F.when(_filled(records, path), F.lit(path)) for path in paths)), "\n")
+    chosen = F.create_map(*(F.lit(x) for pair in _choices(usable).items() for x in pair))[F.sha2(names, 256)]
+    turns = reduce(lambda done, k: done.when(chosen == k, _turns(records, usable[k])), range(1, len(usable)), F.when(chosen == 0, _turns(records, usable[0])))
+    others = [f.name for f in kind if f.name not in {path.partition("[]")[0] for path in paths}]
+    strange = F.array_join(F.array(F.when(names != "", names), *(F.when(records[name].isNotNull(), F.lit(name)) for name in others)), "\n")
+    return turns.when(strange == "", F.array().cast(TURNS)).otherwise(F.raise_error(F.concat(F.lit("no layout has the fields "), strange)).cast(TURNS))
+
+
 def turns_by_row(rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
     """(id, record) from a table with a row per turn; record has the layout of messages.
 
@@ -124,7 +157,7 @@ def learned_text(parts: Column) -> Column:
 
 
 def format_records(records: DataFrame, record_col: str = "record", layouts: list[Layout] = LAYOUTS) -> DataFrame:
-    """Replace a struct column of one of the layouts by ``segments`` and ``formatted``.
+    """Replace a struct column, whose records each have one of the layouts, by ``segments`` and ``formatted``.
 
     A record without turns gives an empty text. Other columns stay, but for any of these two names."""
     kind = records.schema[record_col].dataType

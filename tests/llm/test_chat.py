@@ -29,3 +29,18 @@ def test_layouts_give_the_same_turns(spark):
         assert [tuple(t) for t in out] == turns
     with pytest.raises(ValueError, match="question"):
         chat.format_records(spark.createDataFrame([(("?",),)], "record struct<question:string>"))
+
+
+def test_one_table_holds_several_layouts(spark):
+    # Made-up records; "topic" belongs to no layout.
+    kind = ("record struct<topic:string,prompt:string,response:string,instruction:string,input:string,output:string,"
+            "messages:array<struct<role:string,content:string,at:int>>>")
+    rows = [((None, "a", "b", None, None, None, None),), (("t", None, None, "c", "d", "e", []),), (("t", None, None, "c", None, "e", None),),
+            ((None, None, None, None, None, None, [("user", "f", 1), (None, None, None)]),), ((None, "g", None, None, None, None, None),), ((None,) * 7,)]
+    out = chat.format_records(spark.createDataFrame(rows, kind).coalesce(1)).select(chat.read_turns(F.col("formatted")).alias("t")).collect()
+    assert [[tuple(t) for t in r.t] for r in out] == [
+        [("user", "a"), ("assistant", "b")], [("user", "c\n\nd"), ("assistant", "e")], [("user", "c"), ("assistant", "e")],
+        [("user", "f"), ("", "")], [("user", "g"), ("assistant", "")], []]
+    for strange in ((None, "a", None, "c", None, None, None), ("t", None, None, None, None, None, None)):
+        with pytest.raises(Exception, match="no layout has the fields"):
+            chat.format_records(spark.createDataFrame([(strange,)], kind)).collect()
