@@ -15,10 +15,12 @@ from tablewise.llm.scratch import stored
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without any language are rejected."""
+    """Set ``lang`` to the predicted language; texts that are null or have no letter are rejected.
+
+    Where no language could be learned, all others stay, with an unknown one."""
     net = language.learn(docs.filter(~held_out(F.col("doc_id"))))
     named = docs.withColumn("lang", language.language_of(net, F.col("text"))["lang"])
-    return named.filter(F.col("lang") != language.UNKNOWN)
+    return named.filter(F.col("text").rlike(r"\p{L}"))
 
 
 def row_key(docs: DataFrame) -> Column:

@@ -21,3 +21,9 @@ def test_each_text_is_kept_once_whatever_its_id(spark):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == want
     whole = corpus_pipeline.cut_repeated_passages(spark, kept.selectExpr("*", "length(text) n_chars"), "")
     assert sorted((r.text, r.doc_id) for r in corpus_pipeline.mix_sources(spark, whole.drop("source").selectExpr("*", "'s' source"), "").collect()) == want
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(1, "some words", None, "s"), (2, "12 :-)\n", None, "s"), (3, None, None, "s"), (4, "\n1 \u00e9", None, "s"), (None, "\u4e2d", None, "s"), (5, "", None, "s")]
+    named = corpus_pipeline.name_languages(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert sorted((r.text, r.lang) for r in named.collect()) == [("\n1 \u00e9", "und"), ("some words", "und"), ("\u4e2d", "und")]
