@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import archives, bpe, language, mixing, neighbours, packing, passages, quality, rules, simhash
+from . import archives, bpe, language, lexical, mixing, neighbours, packing, passages, quality, rules, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,8 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level tokens of every document and the bytes that they decode to, as digests."""
     coded = bpe.encode_documents(spark, _table(spark, folder, "documents"))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for the text of each benchmark item."""
+    return lexical.search(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
