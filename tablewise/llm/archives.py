@@ -173,8 +173,10 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     rows.append(read_record(gzip.decompress(data[at:at + n])))
                     at += n
                 yield pd.DataFrame(rows, columns=_RECORD.names).astype({"page_id": "Int64", "refers_to": "Int64"})
-    ranges = paths.repartition("path").mapInPandas(find, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInPandas(read, _RECORD)
+    # Rows are tiny but stand for megabytes each, so their number of tasks must not follow their size.
+    tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = paths.repartition(tasks, "path").mapInPandas(find, "path string, start long, lengths array<long>")
+    return ranges.repartition(tasks, "path", "start").mapInPandas(read, _RECORD)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, folder: str | None = None, least: int = 0) -> DataFrame:

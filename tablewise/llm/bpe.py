@@ -21,14 +21,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .codes import CodeBook, joined
+from .codes import CodeBook, joined, slices
 
 #: How texts are split before merging, as the vocabulary was made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters behind a match that can decide where it ends: a contraction needs two.
 AHEAD = 2
-#: Pairs of tokens whose answer is kept, and rows that are encoded at a time.
-PAIRS, ROWS = 1 << 18, 512
+#: Pairs of tokens whose answer is kept.
+PAIRS = 1 << 18
 _NEVER = 1 << 40
 
 
@@ -166,12 +166,6 @@ class EditableText:
         return [token for rank, last in zip(whole, self.prefixes) for token in ([rank] if rank is not None else self.vocabulary.chain(last))]
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        for at in range(0, len(batch) or 1, ROWS):
-            yield batch.slice(at, ROWS)
-
-
 def token_ids(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     """Ids of a text column as binary, four little-endian bytes each; null counts as empty.
 
@@ -182,7 +176,7 @@ def token_ids(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         book, split = CodeBook(Vocabulary(read_ranks(file.value)).encode_match), regex.compile(PATTERN).findall
-        for texts in _slices(batches):
+        for texts in slices(batches):
             yield pa.array([ids.astype("<u4").tobytes() for ids in book.texts(texts.to_pylist(), split)], pa.binary())
     return encode(text)
 
@@ -199,7 +193,7 @@ def decoded(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
         known = np.isin(np.arange(max(tokens) + 2), list(tokens))
         pieces = [tokens.get(rank, b"") for rank in range(len(known))]
         starts, data = np.cumsum([0, *map(len, pieces)]), np.frombuffer(b"".join(pieces), np.uint8)
-        for column in _slices(batches):
+        for column in slices(batches):
             out = []
             for ids in column.to_pylist():
                 places = np.minimum(np.frombuffer(ids or b"", "<u4").astype(np.int64), len(known) - 1)

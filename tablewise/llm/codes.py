@@ -7,13 +7,23 @@ from array import array
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 #: Bytes that a book of codes takes at most, about, and characters of text that are split at a time.
 LIMIT, PORTION = 80 << 20, 1 << 21
+#: Rows of a column that Python holds at a time.
+ROWS = 512
 #: What Python keeps for a word beside its characters and codes: an entry of a hash table and two numbers.
 _ENTRY = 150
 
 
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A column's batches in parts of ROWS rows, an empty one as it is."""
+    for batch in batches:
+        for at in range(0, len(batch) or 1, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def joined(values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``values[starts[p]:starts[p + 1]]`` of all places end to end, and where each ends."""
     sizes = starts[places + 1] - starts[places]
@@ -35,22 +45,24 @@ class CodeBook:
         self.starts, self.values, self.size = array("q", [0]), array("I"), 0
 
     def _learn(self, words: set[str]) -> None:
-        for word in sorted(words):  # so that similar words follow each other
-            self.values.extend(self.code(word))
-            self.known[word] = len(self.starts) - 1
-            self.starts.append(len(self.values))
-            self.size += sys.getsizeof(word) + _ENTRY + 4 * (self.starts[-1] - self.starts[-2])
+        code, values, starts = self.code, self.values, self.starts
+        before, first = len(values), len(starts) - 1
+        order = sorted(words)  # so that similar words follow each other
+        for word in order:
+            values.extend(code(word))
+            starts.append(len(values))
+        self.known.update(zip(order, range(first, len(starts))))
+        self.size += sum(map(sys.getsizeof, order)) + _ENTRY * len(order) + 4 * (len(values) - before)
 
     def codes(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all words end to end, and where those of each word end."""
-        places = list(map(self.known.get, words))
-        if None in places:
+        every = set(words)
+        if new := every.difference(self.known):
             if self.size > self.limit:
                 self._forget()
-                self._learn(set(words))
-            else:
-                self._learn({w for w, place in zip(words, places) if place is None})
-            places = list(map(self.known.get, words))
+                new = every
+            self._learn(new)
+        places = list(map(self.known.__getitem__, words))
         # Copies, as an array that numpy looks into can't grow.
         return joined(np.array(self.values, np.uint32), np.array(self.starts, np.int64), np.array(places, np.int64))
 

@@ -174,8 +174,13 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY, group
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenize and pack documents: the pieces' columns with ``ids_crc32``, a checksum, in place of the ids,
-    so that only small rows are sorted and moved. See ``token_pieces`` and ``pack``."""
-    pieces = token_pieces(spark, docs, capacity, tokenizer, id_col, text_col).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(spark, stored(spark, pieces, "pieces"), capacity)
+                     id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
+    """Tokenize and pack documents: the pieces' columns with ``ids_crc32``, a checksum of the ids.
+
+    The pieces are placed without their ids, so that only small rows are sorted. ``with_ids`` adds the ids
+    to each piece afterwards. See ``token_pieces`` and ``pack``."""
+    pieces = token_pieces(spark, docs, capacity, tokenizer, id_col, text_col).withColumn("ids_crc32", F.crc32("ids"))
+    if not with_ids:
+        return pack(spark, stored(spark, pieces.drop("ids"), "pieces"), capacity)
+    pieces = stored(spark, pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(spark, pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row").drop("row")

@@ -5,16 +5,14 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words whose ids a Python worker keeps, and characters of text it splits at a time.
-KNOWN, PORTION = 600_000, 1 << 21
+from .codes import CodeBook, slices
 
 
 def default_path() -> str:
@@ -22,6 +20,16 @@ def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def split_words(text: str) -> list[str]:
+    """Words between white space, in lower case where a letter has no context."""
+    if text.isascii() and "<|" not in text:  # no special token
+        text = text.lower()
+    # Python also splits at four control characters that are no white space.
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return [word for word in text.split(" ") if word]
+    return text.split()
+
+
 class WordCoder:
     """Encodes texts word by word and remembers the words it has seen.
 
@@ -30,87 +38,46 @@ class WordCoder:
     and splitting would leave it whole; any other goes through the whole tokenizer."""
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.tokenizer = None
-
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "tokenizer": None}
-
-    def _load(self) -> None:
-        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.merges = self.tokenizer.model
         split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         every = "".join(map(chr, range(128, 0x250)))
         self.written = {c: split.pre_tokenize_str(c)[0][0] for c in every if c.isalpha()}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.ids = [0], []
+        self.ends = {end: [token.id for token in self.merges.tokenize(end)] for end in ".,"}
+        self.latest: tuple[str, list[int]] = "", []
+        self.book = CodeBook(self.word)
 
-    def _word(self, word: str) -> list[int]:
+    def word(self, word: str) -> list[int]:
+        """Ids of a word. Words in alphabetical order find their own start in the one before."""
         body = word[:-1] if word[-1] in ".," else word
-        # Letters up to U+024F have no context in lower case and, U+0130 aside, one letter of it.
-        if not body.isalpha() or max(body) > "\u024f" or "\u0130" in body or not unicodedata.is_normalized("NFC", body):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(body) < len(word) and (place := self.known.get(body)) is not None:
-            return self.ids[self.starts[place]:self.starts[place + 1]] + [self.merges.tokenize(word[-1])[0].id]
-        written = body.lower() if body.isascii() else "".join([self.written.get(c, c) for c in body.lower()])
-        parts = [written] if len(body) == len(word) else [written, word[-1]]
-        return [token.id for part in parts for token in self.merges.tokenize(part)]
+        if body != self.latest[0]:
+            if not body.isalpha():
+                return self.tokenizer.encode(word, add_special_tokens=False).ids
+            written = body.lower()
+            if not body.isascii():
+                # Letters up to U+024F have no context in lower case and, U+0130 aside, one letter of it.
+                if max(body) > "\u024f" or "\u0130" in body or not unicodedata.is_normalized("NFC", body):
+                    return self.tokenizer.encode(word, add_special_tokens=False).ids
+                written = "".join([self.written.get(c, c) for c in written])
+            self.latest = body, [token.id for token in self.merges.tokenize(written)]
+        return self.latest[1] if body is word else self.latest[1] + self.ends[word[-1]]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, none for null."""
-        if self.tokenizer is None:
-            self._load()
-        at = 0
-        while at < len(texts):
-            found, counts, size = [], [], 0
-            while at < len(texts) and size < PORTION:
-                text = texts[at] or ""
-                if text.isascii() and "<|" not in text:  # no special token, and no letter with a context
-                    text = text.lower()
-                # Python also splits at four control characters that are no white space.
-                words = text.split(" " if any(c in text for c in "\x1c\x1d\x1e\x1f") else None)
-                words = [w for w in words if w] if "" in words else words
-                found += words
-                counts.append(len(words))
-                size += len(text)
-                at += 1
-            places = list(map(self.known.get, found))
-            if None in places:
-                new = {w for w, place in zip(found, places) if place is None}
-                if len(self.known) + len(new) > KNOWN:
-                    self._forget()
-                    new = set(found)
-                for word in sorted(new, key=len):
-                    self.ids += self._word(word)
-                    self.known[word] = len(self.starts) - 1
-                    self.starts.append(len(self.ids))
-                places = list(map(self.known.get, found))
-                self.arrays = np.array(self.starts), np.array(self.ids, np.uint32)
-            if not found:
-                yield from (np.empty(0, np.uint32) for _ in counts)
-                continue
-            starts, ids = self.arrays
-            places = np.array(places)
-            sizes = starts[places + 1] - starts[places]
-            ends = np.cumsum(sizes)
-            every = ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends + sizes, sizes)]
-            cuts = np.r_[0, ends][np.cumsum(counts)]
-            yield from np.split(every, cuts[:-1])
+        return self.book.texts(texts, split_words)
 
 
 def token_ids(spark: SparkSession, text: Column, path: str | None = None, end: int | None = 1) -> Column:
     """Ids of a text column as binary, four bytes each in little-endian order, ``end`` last if given.
 
-    No special tokens are added, null counts as empty. The tokenizer is broadcast from the driver's file,
-    whose size doesn't depend on the data; each Python worker keeps it, and the words it has seen, over
-    all its tasks."""
-    coder = spark.sparkContext.broadcast(WordCoder(Path(path or default_path()).read_text()))
+    No special tokens are added, null counts as empty. The tokenizer's file is broadcast; its size doesn't
+    depend on the data. Each task keeps the words it has seen, within a number of bytes."""
+    file = spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(path or default_path()).first().content))
     last = b"" if end is None else np.array([end], "<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.astype("<u4").tobytes() + last for ids in coder.value.encode(list(texts))], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = WordCoder(file.value.decode())
+        for texts in slices(batches):
+            yield pa.array([ids.astype("<u4").tobytes() + last for ids in coder.encode(texts.to_pylist())], pa.binary())
     return encode(text)
