@@ -6,7 +6,9 @@ checkpoint folder, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm import language, mixing, packing, passages, simhash
@@ -43,7 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that a cut splits goes as a whole."""
     cut = passages.remove_repeats(spark, docs)
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    # Broken characters become U+FFFD; those that the text held before are set aside meanwhile.
+    aside, back = [("\x01", "\x01a"), ("\ufffd", "\x01b")], [("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01")]
+    swap = lambda text, pairs: reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), pairs, text)
+    whole = swap(F.make_valid_utf8(swap(F.col("kept").cast("string"), aside)), back)
     text = F.when(F.size("spans") == 0, F.col("data").cast("string")).otherwise(whole)
     rows = cut.withColumn("text", text).filter((F.length("text") > 0) | (F.size("spans") == 0)).withColumn("n_chars", F.length("text").cast("long"))
     return rows.select(*(F.col(c) if c in ("text", "n_chars") else F.col(f"row.`{c}`") for c in docs.columns))
@@ -61,8 +66,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in as few sequences of 4096 as possible."""
-    return packing.packed_documents(spark, docs)
+    """Place the documents' tokens, ``ids``, in as few sequences of 4096 as possible.
+
+    ``copy`` numbers equal pieces of equal documents from 1."""
+    packed = packing.packed_documents(spark, docs, with_ids=True)
+    equal = Window.partitionBy("doc_id", "piece", "length", "ids_crc32").orderBy("sequence_id", "offset")
+    return packed.withColumn("copy", F.row_number().over(equal))
 
 
 STAGES = [
