@@ -11,6 +11,8 @@ never have to be materialised.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,21 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _lower_series(a: np.ndarray, x: np.ndarray, iterations: int = 500) -> np.ndarray:
+def _lower_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Regularised lower incomplete gamma P(a, x) by its power series (good for x < a + 1)."""
     term = 1.0 / a
     total = term.copy()
     ap = a.copy()
-    for _ in range(iterations):
+    while True:  # about the root of a terms
         ap = ap + 1.0
         term = term * x / ap
         total = total + term
-        if np.all(np.abs(term) < np.abs(total) * 1e-17):
-            break
-    return total * np.exp(-x + a * np.log(x) - _lgamma(a))
+        if not np.any(np.abs(term) >= np.abs(total) * 1e-17):
+            return total * np.exp(-x + a * np.log(x) - _lgamma(a))
 
 
-def _upper_fraction(a: np.ndarray, x: np.ndarray, iterations: int = 500) -> np.ndarray:
+def _upper_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Regularised upper incomplete gamma Q(a, x) by its continued fraction (good for x >= a + 1),
     evaluated with the modified Lentz method."""
     tiny = 1e-300
@@ -40,7 +41,7 @@ def _upper_fraction(a: np.ndarray, x: np.ndarray, iterations: int = 500) -> np.n
     c = np.full_like(x, 1.0 / tiny)
     d = 1.0 / b
     h = d.copy()
-    for i in range(1, iterations):
+    for i in count(1):
         an = -i * (i - a)
         b = b + 2.0
         d = an * d + b
@@ -50,9 +51,8 @@ def _upper_fraction(a: np.ndarray, x: np.ndarray, iterations: int = 500) -> np.n
         d = 1.0 / d
         delta = d * c
         h = h * delta
-        if np.all(np.abs(delta - 1.0) < 1e-16):
-            break
-    return np.exp(-x + a * np.log(x) - _lgamma(a)) * h
+        if not np.any(np.abs(delta - 1.0) >= 1e-15):
+            return np.exp(-x + a * np.log(x) - _lgamma(a)) * h
 
 
 def _lgamma(a: np.ndarray) -> np.ndarray:

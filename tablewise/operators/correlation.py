@@ -1,7 +1,7 @@
 """Pearson and Spearman correlation matrices as (method, var_i, var_j, corr) rows.
 
-Spark ML's Correlation computes the matrix distributedly (Spearman ranks each variable with a
-distributed sort, ties taking their mean rank). Only the k x k matrix reaches the driver.
+Spark ML's Correlation computes the matrix distributedly; for Spearman, from the mean ranks of the
+values. Only the k x k matrix reaches the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+from .ranks import with_mean_ranks
+
 METHODS = ("pearson", "spearman")
 
 MATRIX_SCHEMA = T.StructType([
@@ -25,19 +28,17 @@ MATRIX_SCHEMA = T.StructType([
 
 
 def correlation_rows(spark: SparkSession, df: DataFrame, names: Sequence[str],
-                     vector_col: str | None = None, methods: Sequence[str] = METHODS) -> DataFrame:
-    """Matrices over the numeric columns ``names`` (or an existing vector column whose entries are
-    named by ``names``). Rows with a NULL in any variable are left out; a constant variable gives
-    NULL correlations off the diagonal."""
+                     methods: Sequence[str] = METHODS) -> DataFrame:
+    """Matrices over the numeric columns ``names``. Rows with a NULL in any of them are left out; a
+    constant variable gives NULL correlations off the diagonal."""
+    checkpoint_root(spark)
     names = list(names)
-    if vector_col is None:
-        vector_col = "_vars"
-        df = (VectorAssembler(inputCols=names, outputCol=vector_col, handleInvalid="skip")
-              .transform(df.select(*[df[c].cast("double").alias(c) for c in names])))
-    data = df.select(vector_col)
+    whole = df.select(*[df[c].cast("double").alias(c) for c in names])
+    assembler = VectorAssembler(inputCols=names, outputCol="_vars", handleInvalid="skip")
     rows = []
     for method in methods:
-        matrix = Correlation.corr(data, vector_col, method).head()[0].toArray()
+        data = with_mean_ranks(whole, names) if method == "spearman" else whole
+        matrix = Correlation.corr(assembler.transform(data).select("_vars"), "_vars").head()[0].toArray()
         for i, a in enumerate(names):
             for j, b in enumerate(names):
                 v = float(matrix[i, j])

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from ..operators.correlation import correlation_rows
 from ..operators.kmeans import assign, cluster_summary, k_sweep, kmeans_clusters, point_array
+from ..operators.ranks import quantiles
+from ..session import checkpoint_root
 from ..sources.spend import COLUMNS, SPEND, valid_accounts
 from ..sources.tables import read_table
 
@@ -138,11 +140,11 @@ def spend_outlier_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts whose spend in a category lies beyond 1.5 interquartile ranges of their channel, measured
     on a logarithmic scale; one row per account and category.
 
-    Quartiles are exact. Their aggregation keeps one count per different amount, not per account."""
+    Quartiles are exact, from running counts of the amounts, so no task holds those of a whole channel."""
+    checkpoint_root(spark)
     spends = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spend")) for c in SPEND]))
     long = accounts(spark, folder).select("account_id", "channel", spends)
-    quartile = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY spend)").cast("double")
-    quartiles = long.groupBy("channel", "column_name").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    quartiles = quantiles(long, ["channel", "column_name"], "spend", {"q1": 0.25, "q3": 0.75})
     spread = F.pow((1 + F.col("q3")) / (1 + F.col("q1")), 1.5)
     limits = quartiles.select("channel", "column_name", ((1 + F.col("q1")) / spread - 1).alias("lower_limit"),
                               ((1 + F.col("q3")) * spread - 1).alias("upper_limit"))

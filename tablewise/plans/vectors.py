@@ -3,7 +3,6 @@ expansion, chi-square tests, k-means on the three-class points, and classifier t
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +11,7 @@ from ..operators import classify
 from ..operators.chisq import chi_square_sparse
 from ..operators.evaluation import accuracy
 from ..operators.kmeans import cluster_summary, kmeans_clusters
-from ..sources.libsvm import DATASET_WIDTHS, dense_array, parse_lines
+from ..sources.libsvm import DATASET_WIDTHS, dense_array, parse_lines, sparse_vectors
 from ..sources.tables import read_table
 
 SPLIT_SEED = 1234
@@ -86,10 +85,9 @@ def sample_points_kmeans(spark: SparkSession, folder: str, k: int = 2, seed: int
 
 def labelled_vectors(spark: SparkSession, folder: str, dataset: str, train_share: float,
                      seed: int = SPLIT_SEED) -> DataFrame:
-    """Parsed vectors of ``dataset`` with an ML vector column and their keyed split."""
-    vectors = parsed(spark, folder).filter(F.col("dataset") == dataset) \
-        .select("line_id", "label", array_to_vector(dense_array()).alias("features"))
-    return keyed_split(vectors, train_share, seed)
+    """Parsed vectors of ``dataset`` as sparse ML vectors, with their keyed split."""
+    vectors = parsed(spark, folder).filter(F.col("dataset") == dataset).drop("dataset")
+    return keyed_split(sparse_vectors(spark, vectors), train_share, seed)
 
 
 def _train_test(spark: SparkSession, folder: str, dataset: str,
@@ -98,13 +96,15 @@ def _train_test(spark: SparkSession, folder: str, dataset: str,
     return data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
 
 
+TREE_KINDS = {"tree": classify.decision_tree, "forest": classify.random_forest,
+              "boosted": classify.boosted_trees}
+
+
 def fit_binary_tree_model(spark: SparkSession, folder: str, kind: str):
     """Fit the indexed tree pipeline of ``kind`` (tree, forest or boosted) on the binary vectors'
     training rows; returns the pipeline model and the test rows."""
-    estimator = {"tree": classify.decision_tree, "forest": classify.random_forest,
-                 "boosted": classify.boosted_trees}[kind]()
     train, test = _train_test(spark, folder, "binary_sparse", 0.7)
-    return classify.fit_indexed_tree(train, estimator), test
+    return classify.fit_indexed_tree(train, TREE_KINDS[kind]()), test
 
 
 def _tree_scores(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -141,9 +141,9 @@ def held_out_accuracy(scored: DataFrame, label: str = "label",
 def tree_node_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every node of the fitted decision tree, random forest and boosted model, with a ``model``
     column naming which."""
-    out = None
-    for kind in ("tree", "forest", "boosted"):
-        model, _ = fit_binary_tree_model(spark, folder, kind)
+    train, out = _train_test(spark, folder, "binary_sparse", 0.7)[0], None
+    for kind, estimator in TREE_KINDS.items():
+        model = classify.fit_indexed_tree(train, estimator())
         nodes = classify.tree_nodes(spark, model.stages[2]).select(F.lit(kind).alias("model"), "*")
         out = nodes if out is None else out.unionByName(nodes)
     return out

@@ -60,5 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path below the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/tablewise-{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder path below the checkpoint root for one run of one job.
+
+    It is removed when the application ends, as results may be read from it until then."""
+    own = f"{checkpoint_root(spark)}/tablewise-{purpose}-{uuid.uuid4().hex[:12]}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{own}/data"

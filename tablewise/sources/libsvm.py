@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import strip_ws
+from ..session import scratch_folder
 from .loading import Loaded, persisted
 from .tables import read_table
 
@@ -99,6 +101,19 @@ def dense_array(size="size", indices="indices", values="values") -> F.Column:
     return _scatter(F.col(size), F.col(indices), F.col(values))
 
 
+def sparse_vectors(spark: SparkSession, parsed: DataFrame, name: str = "features") -> DataFrame:
+    """Parsed vectors with size, indices and values as one sparse ML vector column.
+
+    The rows are written once to the shared checkpoint folder, in the layout that ML vectors are stored
+    in, and read back as such: vectors never pass through Python, and the fits and scorings that follow
+    don't parse the lines again."""
+    parts = F.struct(F.lit(0).cast("tinyint").alias("type"), "size", "indices", "values")  # type 0 is sparse
+    rows, path = parsed.withColumn(name, parts).drop("size", "indices", "values"), scratch_folder(spark, "vectors")
+    rows.write.parquet(path)
+    kept = [f for f in rows.schema.fields if f.name != name]
+    return spark.read.schema(T.StructType([*kept, T.StructField(name, VectorUDT())])).parquet(path)
+
+
 def load_feature_lines(spark: SparkSession, source_folder: str, out_folder: str) -> dict[str, str]:
     """Job: write parsed vectors and the malformed lines as tables."""
     flagged = persisted(flag_lines(read_table(spark, source_folder, "feature_lines")))

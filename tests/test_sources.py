@@ -3,12 +3,13 @@
 import datetime
 import os
 
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from table_rows import folder
 from tablewise.sources import files
 from tablewise.sources.games import resolve_series
-from tablewise.sources.libsvm import dense_array, load_feature_lines, parse_lines, split_lines
+from tablewise.sources.libsvm import dense_array, load_feature_lines, parse_lines, sparse_vectors, split_lines
 from tablewise.sources.quotes import load_quotes, split_bars
 from tablewise.sources.sales import normalise_sales
 from tablewise.sources.spend import split_accounts
@@ -193,3 +194,10 @@ def test_very_long_lines_are_parsed_or_set_aside(spark):
     loaded = split_lines(spark.createDataFrame(rows, "line_id long, dataset string, line string"))
     assert {r["line_id"] for r in loaded.clean.collect()} == {1, 4}
     assert {r["line_id"]: r["line"] for r in loaded.rejected.collect()} == {2: long, 3: long + " x"}
+
+
+def test_sparse_vectors_hold_the_parsed_values(spark):
+    lines = [(1, "three_class", "0 1:0.5 3:-2"), (2, "three_class", "1"), (3, "three_class", "2 4:0")]
+    parsed = parse_lines(spark.createDataFrame(lines, "line_id long, dataset string, line string"))
+    rows = {r["line_id"]: r["features"] for r in sparse_vectors(spark, parsed).collect()}
+    assert rows == {1: SparseVector(4, {0: 0.5, 2: -2.0}), 2: SparseVector(4, {}), 3: SparseVector(4, {3: 0.0})}

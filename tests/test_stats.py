@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from table_rows import folder
 from tablewise.functions.time import utc_hour
+from tablewise.operators import ranks
 from tablewise.operators.chisq import chi2_upper_tail
 from tablewise.plans import sales, spend, vectors, visits
 from tablewise.sources.libsvm import dense_array
@@ -26,6 +27,16 @@ def test_chi2_tail_edges():
     assert got[0] == 1.0 and got[1] == 1.0 and got[2] == pytest.approx(0.0, abs=1e-300)
 
 
+@pytest.mark.parametrize("dof", [10, 1000, 100_000, 1_000_000, 10_000_000])
+def test_chi2_tail_at_many_degrees_of_freedom(dof):
+    # For an even number of degrees of freedom the tail is a sum of Poisson probabilities.
+    points = dof + np.array([-2.0, 0.0, 3.0]) * (2 * dof) ** 0.5
+    steps = np.arange(1, dof // 2)
+    logs = np.r_[0.0, np.cumsum(np.log(steps))]
+    want = [np.exp(np.r_[0, steps] * np.log(x / 2) - x / 2 - logs).sum() for x in points]
+    assert chi2_upper_tail(points, np.full(3, dof)) == pytest.approx(want, rel=1e-5)
+
+
 def test_sparse_chi_square_matches_spark_ml(spark):
     d = folder("sf0.01")
     ours = {r["feature"]: r for r in vectors.chi_square_feature_test(spark, d).collect()}
@@ -116,3 +127,19 @@ def test_approximate_distinct_counts(spark):
     assert _within(whole["approx_distinct_amounts"], raw["amount"].dropna().nunique())
     assert whole["n_amounts"] == raw["amount"].notna().sum()
     assert whole["first_amount"] == raw.sort_values("sale_id")["amount"].iloc[0]
+
+
+def test_ranks_and_quantiles_by_running_counts(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], 3000, p=[0.8, 0.19, 0.01]), "x": rng.integers(-40, 40, 3000).astype(float),
+                        "y": np.where(rng.random(3000) < 0.4, 7.5, rng.normal(size=3000))})
+    pdf.loc[::50, "y"] = np.nan
+    rows = spark.createDataFrame(pdf).withColumn("y", F.nanvl("y", F.lit(None))).repartition(7)
+    got = {r["g"]: r for r in ranks.quantiles(rows, ["g"], "x", {"low": 0.25, "mid": 0.5, "top": 1.0}).collect()}
+    for g, part in pdf.groupby("g"):
+        want = np.quantile(part["x"], [0.25, 0.5, 1.0], method="inverted_cdf")
+        assert (got[g]["low"], got[g]["mid"], got[g]["top"]) == tuple(want)
+    ranked = ranks.with_mean_ranks(rows, ["x", "y"]).toPandas().sort_values(["x", "y"]).to_numpy()
+    want = pdf[["x", "y"]].dropna().rank().sort_values(["x", "y"]).to_numpy()
+    assert np.array_equal(ranked, want)
+    assert ranks.quantiles(rows.limit(0), ["g"], "x", {"mid": 0.5}).count() == 0
