@@ -54,16 +54,25 @@ def fit_persisted(estimator, train: DataFrame, columns: Sequence[str] | None = N
         data.unpersist()
 
 
-def fit_indexed_tree(train: DataFrame, estimator, label: str = "label",
-                     features: str = "features", max_categories: int = 4) -> PipelineModel:
-    """Fit indexers and a tree model on ``train``, then append the index-to-label decoder."""
-    fitted = fit_persisted(indexed_tree_pipeline(estimator, label, features, max_categories),
-                           train, [label, features])
+def indexed_tree_model(train: DataFrame, estimator, label: str = "label",
+                       features: str = "features", max_categories: int = 4) -> PipelineModel:
+    """Fit indexers and a tree model on persisted rows, then append the index-to-label decoder."""
+    fitted = indexed_tree_pipeline(estimator, label, features, max_categories).fit(train)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_text",
                             labels=fitted.stages[0].labels)
     return PipelineModel(stages=[*fitted.stages, decoder])
 
 
+def fit_indexed_tree(train: DataFrame, estimator, label: str = "label",
+                     features: str = "features", max_categories: int = 4) -> PipelineModel:
+    """``indexed_tree_model`` on rows that are persisted for the fit's passes only."""
+    data = train.select(label, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return indexed_tree_model(data, estimator, label, features, max_categories)
+    finally:
+        data.unpersist()
+
+
 def forest_votes(model: PipelineModel, rows: DataFrame, prediction: str = "predicted_text",
                  share: str = "vote_share") -> DataFrame:
     """Score ``rows`` with a fitted indexed-forest pipeline by counting tree votes.

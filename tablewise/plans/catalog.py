@@ -1,4 +1,4 @@
-"""The schema listing of the six source tables, with row counts."""
+"""The schemas of the six source tables, and what became of their rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.files import schema_rows
+from ..sources.reconciliation import reconcile_loads
 from ..sources.tables import SCHEMAS, read_stored
 
 LISTING_SCHEMA = ("table_name string, position int, column_name string, data_type string, "
@@ -28,6 +29,12 @@ def table_schema_listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(listing, LISTING_SCHEMA).join(totals, "table_name", "left")
 
 
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source table, how many rows were delivered and how many of them are repeated copies, set aside,
+    rejected and accepted by its load."""
+    return reconcile_loads(spark, folder)
+
+
 TABLE_SCHEMA_LISTING_SQL = """
 WITH counts AS (
   SELECT 'daily_quotes' AS table_name, count(*) AS n_rows FROM daily_quotes UNION ALL

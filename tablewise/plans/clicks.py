@@ -3,6 +3,8 @@ counts and the exported weights."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +91,59 @@ def click_model_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return classify.linear_terms(spark, model.coefficients.toArray(), model.intercept, CLICK_FEATURES)
 
 
-def save_click_model(model: LogisticRegressionModel, path: str) -> str:
+#: Kinds of click model to choose from. Trees number the labels themselves.
+CANDIDATES = {"boosted_trees": classify.boosted_trees, "forest": classify.random_forest,
+              "linear_svm": classify.linear_svm, "logistic": classify.logistic, "tree": classify.decision_tree}
+TREES = {"boosted_trees", "forest", "tree"}
+FOLDS, FOLD_SEED = 3, 97
+
+
+def fit_candidate(kind: str, train: DataFrame) -> Model:
+    """Fit a click model of one of the CANDIDATES to persisted (label, features)."""
+    estimator = CANDIDATES[kind]()
+    return classify.indexed_tree_model(train, estimator) if kind in TREES else estimator.fit(train)
+
+
+def candidate_accuracy(kind: str, model: Model, rows: DataFrame) -> float | None:
+    """Share of rows whose label the model predicts; None without rows."""
+    prediction = F.col("predicted_text").cast("double") if kind in TREES else F.col("prediction")
+    return model.transform(rows).select(F.avg((prediction == F.col("label")).cast("double"))).first()[0]
+
+
+def select_click_model(vectors: DataFrame) -> tuple[list[tuple], Model]:
+    """Rows of ``click_model_selection`` from ``click_vectors``, and the chosen model.
+
+    A visit's fold follows from its id, so it is the same in every run and for all candidates. The vectors
+    are read once and kept for all fits."""
+    folds = vectors.withColumn("fold", F.floor(keyed_uniform("visit_id", FOLD_SEED) * FOLDS).cast("int"))
+    data = folds.select("label", "features", "fold", "split").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+        means = {}
+        for kind in CANDIDATES:
+            scores = [candidate_accuracy(kind, fit_candidate(kind, train.filter(F.col("fold") != fold)), train.filter(F.col("fold") == fold))
+                      for fold in range(FOLDS)]
+            means[kind] = sum(scores) / FOLDS
+        best = max(sorted(means), key=means.get)
+        model, n_train, n_test = fit_candidate(best, train), train.count(), test.count()
+        reached = candidate_accuracy(best, model, test)
+        return [(kind, mean, kind == best, n_train, n_test, reached if kind == best else None) for kind, mean in means.items()], model
+    finally:
+        data.unpersist()
+
+
+def click_model_selection(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Mean accuracy of five kinds of click model over three folds of the training visits, and the accuracy
+    on held-out visits of the best one, refitted to all training visits.
+
+    The refitted model is kept with its feature order in ``model_path``, by default ``click_model`` in the
+    session's warehouse folder; an earlier one there is replaced."""
+    rows, model = select_click_model(click_vectors(spark, folder))
+    save_click_model(model, model_path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/click_model")
+    return spark.createDataFrame(rows, "model string, cv_accuracy double, chosen boolean, train_visits bigint, test_visits bigint, test_accuracy double")
+
+
+def save_click_model(model: Model, path: str) -> str:
     """Persist the fitted model (Spark ML format) and, beside it in ``<path>/feature_order``,
     the names of its weights in order, so a scorer can assemble vectors the same way."""
     model.write().overwrite().save(path)

@@ -178,3 +178,20 @@ def test_forest_votes_match_each_tree(spark):
         assert mine["probability"] == pytest.approx(max(counts) / 10)
         if counts.count(max(counts)) == 1:
             assert mine["predicted_label"] == float(labels[counts.index(max(counts))])
+
+
+def test_click_model_is_chosen_without_the_held_out_visits(spark, tmp_path):
+    vectors = clicks.click_vectors(spark, folder("sf0.001"))
+    rows, model = clicks.select_click_model(vectors)
+    counts = dict(vectors.groupBy("split").count().collect())
+    assert [r[0] for r in rows] == ["boosted_trees", "forest", "linear_svm", "logistic", "tree"]
+    assert all(r[3:5] == (counts["train"], counts["test"]) and (r[5] is None) != r[2] for r in rows)
+    best = max(rows, key=lambda r: r[1])
+    assert [r for r in rows if r[2]] == [best] and best[5] >= 0.8
+    # Held-out labels turned round change the test accuracy alone.
+    turned = vectors.withColumn("label", F.when(F.col("split") == "test", 1 - F.col("label")).otherwise(F.col("label")))
+    again, _ = clicks.select_click_model(turned)
+    assert [r[:5] for r in again] == [r[:5] for r in rows]
+    assert next(r[5] for r in again if r[2]) == pytest.approx(1 - best[5])
+    path = clicks.save_click_model(model, f"{tmp_path}/model")
+    assert [r["feature"] for r in spark.read.parquet(f"{path}/feature_order").orderBy("position").collect()] == clicks.CLICK_FEATURES
