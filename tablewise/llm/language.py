@@ -1,9 +1,8 @@
 """Language of whole texts from a small two-way gated recurrent network over bytes.
 
-The network reads each word's UTF-8 bytes forwards and backwards and gives every position a probability
-for each language. A document's probabilities are the means over all its positions. A word that comes
-again gets the same probabilities, so a task reads it once. Training and prediction are numpy; Spark
-deals out the texts.
+The network reads a text's UTF-8 bytes forwards and backwards, across words, and gives every position a
+probability for each language. A document's probabilities are the means over all its positions. Texts are
+cut into windows that are read side by side. Training and prediction are numpy; Spark deals out the texts.
 """
 
 from __future__ import annotations
@@ -12,30 +11,35 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ordering import top_per_group
+from .codes import slices
 
 #: Name given to texts without a letter.
 UNKNOWN = "und"
-#: Labelled documents a language that training reads at most, and windows of bytes from each.
-DOCUMENTS, WINDOWS, WINDOW = 400, 4, 96
-#: Longer words are read in pieces of so many bytes; words of a length are read side by side.
-WORD, SIDE_BY_SIDE = 24, 2048
-#: Words whose probabilities a task keeps, and bytes of text it splits at a time.
-KNOWN, PORTION = 400_000, 1 << 21
+#: Labelled documents of a language that training reads at most, whole, and bytes of the longest ones.
+DOCUMENTS, LONGEST = 80, 100_000
+#: Bytes of a window, and windows read side by side in training and in prediction.
+WINDOW, TRAINED, READ = 96, 64, 1024
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
-def words(text: str | None) -> list[bytes]:
-    """The text's runs of letters in lower case, as UTF-8, in pieces of at most WORD bytes."""
-    found = (text or "").lower().encode().translate(_LETTERS).split()
-    if max(map(len, found), default=0) > WORD:
-        found = [w[at:at + WORD] for w in found for at in range(0, len(w), WORD)]
-    return found
+def letters(text: str | None) -> bytes:
+    """The text's runs of letters in lower case, as UTF-8 with a space between them."""
+    return b" ".join((text or "").lower().encode().translate(_LETTERS).split())
+
+
+def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of all texts as rows of WINDOW bytes, each row's text, and its length without padding."""
+    counts = np.array([-(-len(t) // WINDOW) for t in texts], np.int64)
+    codes = np.frombuffer(b"".join([t.ljust(n * WINDOW) for t, n in zip(texts, counts.tolist())]), np.uint8).reshape(-1, WINDOW)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return codes, owner, np.minimum(WINDOW, np.array([len(t) for t in texts], np.int64)[owner] - place * WINDOW)
 
 
 @dataclass
@@ -108,41 +112,29 @@ def _probabilities(net: Network, states: list[np.ndarray]) -> np.ndarray:
     return score
 
 
-def _by_length(codes: dict[int, np.ndarray], size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(length, row numbers) in portions of ``size``."""
-    for length, rows in codes.items():
-        for at in range(0, len(rows), size):
-            yield length, np.arange(at, min(at + size, len(rows)))
-
-
 def train(texts: list[str], languages: list[str], units: int = 8, rounds: int = 4, seed: int = 0) -> Network:
-    """Fit a network to the words of texts with a language each, by Adam on the loss at every byte.
+    """Fit a network to whole texts with a language each, by Adam on the loss at every byte.
 
-    The same input gives the same network. Without a labelled word it knows no language."""
-    pairs = sorted((w, lang) for text, lang in zip(texts, languages) for w in words(text))
+    The same input gives the same network. Without a labelled letter it knows no language."""
+    pairs = sorted((data, lang) for text, lang in zip(texts, languages) if (data := letters(text)))
     names = sorted({lang for _, lang in pairs})
     rng = np.random.default_rng(seed)
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
     net = Network(names, [[draw(3 * units, 256), draw(3 * units, units), np.zeros((units, 1), np.float32)] for _ in range(2)],
                   draw(len(names), 2 * units), np.zeros((len(names), 1), np.float32))
-    codes, wanted = {}, {}
-    for length in sorted({len(w) for w, _ in pairs}):
-        some = [(w, lang) for w, lang in pairs if len(w) == length]
-        mixed = rng.permutation(len(some))
-        codes[length] = np.frombuffer(b"".join(w for w, _ in some), np.uint8).reshape(-1, length)[mixed]
-        wanted[length] = np.searchsorted(names, [lang for _, lang in some])[mixed]
+    codes, owner, sizes = windows([data for data, _ in pairs])
+    wanted = np.searchsorted(names, [lang for _, lang in pairs])[owner] if pairs else owner
     weights = [*net.ways[0], *net.ways[1], net.out, net.bias]
     slow, fast, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    portions = list(_by_length(codes, 256))
     for turn in range(rounds):
-        for at in rng.permutation(len(portions)):
-            length, some = portions[at]
-            x = codes[length][some].T
+        mixed = rng.permutation(len(codes))
+        for some in np.split(mixed, range(TRAINED, len(mixed), TRAINED)) if len(mixed) else ():
+            x = codes[some].T
             traces = [], []
             states = [_read(net.ways[0], x, traces[0]), _read(net.ways[1], x[::-1], traces[1])[::-1]]
             error = _probabilities(net, states)
-            error[:, wanted[length][some], np.arange(len(some))] -= 1
-            error /= 256 * 4  # a long word counts for its bytes, a small portion for its words
+            error[:, wanted[some], np.arange(len(some))] -= 1
+            error *= (np.arange(WINDOW)[:, None] < sizes[some])[:, None] / (TRAINED * 16)
             pull = net.out.T @ error
             grads = [*_unroll(net.ways[0], x, traces[0], pull[:, :units]), *_unroll(net.ways[1], x[::-1], traces[1], pull[::-1, units:]),
                      np.concatenate([np.einsum("tcb,tub->cu", error, s) for s in states], 1), error.sum((0, 2))[:, None]]
@@ -154,71 +146,33 @@ def train(texts: list[str], languages: list[str], units: int = 8, rounds: int =
     return net
 
 
-class Reader:
-    """Applies a network to texts and remembers the words it has read."""
-
-    def __init__(self, net: Network):
-        self.net, self.known, self.sums = net, {}, np.zeros((1024, len(net.languages) + 1), np.float32)
-
-    def _learn(self, new: list[bytes]) -> None:
-        """Add to each new word's row the sums of its bytes' probabilities, and their number."""
-        first = len(self.known)
-        self.known.update(zip(new, range(first, first + len(new))))
-        if len(self.known) > len(self.sums):
-            self.sums = np.resize(self.sums, (2 * len(self.known), self.sums.shape[1]))
-        lengths = np.array([len(w) for w in new])
-        rows = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths).tolist()}
-        for length, some in _by_length(rows, SIDE_BY_SIDE):
-            some = rows[length][some]
-            codes = np.frombuffer(b"".join([new[i] for i in some]), np.uint8).reshape(-1, length).T
-            states = [_read(self.net.ways[0], codes), _read(self.net.ways[1], codes[::-1])[::-1]]
-            self.sums[first + some, :-1] = _probabilities(self.net, states).sum(0).T
-            self.sums[first + some, -1] = length
-
-    def label(self, texts: list[str | None]) -> np.ndarray:
-        """Mean probability of each language over the letters of each text; zeros where it has none."""
-        total, at = np.zeros((len(texts), len(self.net.languages))), 0
-        while at < len(texts):
-            found, owners, size = [], [], 0
-            while at < len(texts) and size < PORTION:
-                split = words(texts[at])
-                found += split
-                owners.append((at, len(split)))
-                size += len(texts[at] or "")
-                at += 1
-            if not found:
-                continue
-            places = list(map(self.known.get, found))
-            if None in places:
-                new = sorted({w for w, place in zip(found, places) if place is None})
-                if len(self.known) + len(new) > KNOWN:
-                    self.known.clear()
-                    new = sorted(set(found))
-                self._learn(new)
-                places = list(map(self.known.get, found))
-            sums = self.sums[np.array(places)]
-            some = [(i, n) for i, n in owners if n]
-            starts = np.cumsum([0, *(n for _, n in some)])[:-1]
-            means = np.add.reduceat(sums, starts, dtype=np.float64)
-            total[[i for i, _ in some]] = means[:, :-1] / means[:, -1:]
-        return total
+def label(net: Network, texts: list[str | None]) -> np.ndarray:
+    """Mean probability of each language over the letters of each text; zeros where it has none."""
+    data = [letters(text) for text in texts]
+    codes, owner, sizes = windows(data)
+    total = np.zeros((len(texts), len(net.languages)))
+    for at in range(0, len(codes), READ):
+        x = codes[at:at + READ].T
+        found = _probabilities(net, [_read(net.ways[0], x), _read(net.ways[1], x[::-1])[::-1]])
+        if sizes[at:at + READ].min() < WINDOW:
+            found *= (np.arange(WINDOW)[:, None] < sizes[at:at + READ])[:, None]
+        np.add.at(total, owner[at:at + READ], found.sum(0).T)
+    return total / np.maximum(1, [len(t) for t in data])[:, None]
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", documents: int = DOCUMENTS) -> Network:
-    """Train on windows from at most ``documents`` labelled documents of each language.
+    """Train on the whole texts of at most ``documents`` labelled documents of each language.
 
     They are those with the smallest hash of the id, so the choice doesn't depend on the order of rows;
-    only ids and labels are read to make it. Rows without text or language are passed over."""
+    only ids, labels and lengths are read to make it. Rows without text or language and texts of over
+    LONGEST bytes are passed over."""
     order = [F.xxhash64("id"), F.col("id")]
-    named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter("lang is not null")
+    named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).filter(F.col("lang").isNotNull() & (F.octet_length("text") <= LONGEST))
     # A common language is narrowed down in parts first, so that no task gets all its ids.
     parts = top_per_group(named.select("id", "lang", (F.crc32(F.col("id").cast("string").cast("binary")) % 64).alias("part")), ["lang", "part"], order, documents)
     chosen = top_per_group(parts.select("id", "lang"), ["lang"], order, documents).select("id")
-    data = F.col("text").cast("binary")
-    room = F.greatest(F.length(data) - WINDOW + 1, F.lit(1))
-    places = F.transform(F.sequence(F.lit(0), F.lit(WINDOWS - 1)), lambda k: F.substring(data, (F.pmod(F.xxhash64("id", k), room) + 1).cast("int"), F.lit(WINDOW)))
-    rows = named.join(chosen, "id", "left_semi").filter("text is not null").select("lang", F.explode(places).alias("window")).collect()
-    return train([bytes(r.window).decode(errors="ignore") for r in rows], [r.lang for r in rows])
+    rows = named.join(chosen, "id", "left_semi").select("lang", "text").collect()
+    return train([r.text for r in rows], [r.lang for r in rows])
 
 
 def language_of(net: Network, text: Column) -> Column:
@@ -226,12 +180,12 @@ def language_of(net: Network, text: Column) -> Column:
     probability, the first of equal ones; UNKNOWN with score 0 for null and for texts without a letter,
     and where the network knows no language."""
 
-    @F.pandas_udf(T.StructType().add("lang", "string").add("score", "double"))
-    def predict(portions: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        reader = Reader(net)
-        for texts in portions:
-            means = reader.label(list(texts)) if net.languages else np.zeros((len(texts), 1))
-            named = (means.max(1) > 0) & [bool(t) and any(map(str.isalpha, t)) for t in texts]
-            yield pd.DataFrame({"lang": [net.languages[i] if n else UNKNOWN for i, n in zip(means.argmax(1), named)],
-                                "score": np.where(named, np.minimum(means.max(1), 1.0), 0.0)})
+    @F.arrow_udf(T.StructType().add("lang", "string").add("score", "double"))
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in slices(batches):
+            texts = column.to_pylist()
+            means = label(net, texts) if net.languages else np.zeros((len(texts), 1))
+            named = (means.max(1) > 0) & np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
+            yield pa.StructArray.from_arrays([pa.array([net.languages[i] if n else UNKNOWN for i, n in zip(means.argmax(1), named)], pa.string()),
+                                              pa.array(np.where(named, np.minimum(means.max(1), 1.0), 0.0))], ["lang", "score"])
     return predict(text)
