@@ -7,6 +7,7 @@ twice. The current result is, per key, the row of the latest batch.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,16 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery
     """Wait for a query (started with an available-now trigger) to finish, raising its error.
 
     Rows that came too late for the watermark raise one too: they are missing from the result."""
-    query.awaitTermination(timeout_s)
+    # Only the latest batches are remembered, so late rows are counted while the query runs.
+    late, until = {}, None if timeout_s is None else time.monotonic() + timeout_s
+    ended = False
+    while not ended and (until is None or time.monotonic() < until):
+        ended = query.awaitTermination(1 if until is None else min(1, max(0.001, until - time.monotonic())))
+        for p in query.recentProgress:
+            now = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+            late[p.batchId] = max(now, late.get(p.batchId, 0))
     if query.exception() is not None:
         raise query.exception()
-    late = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
-    if late:
-        raise RuntimeError(f"{late} rows came later than the watermark allows and were left out")
+    if any(late.values()):
+        raise RuntimeError(f"{sum(late.values())} rows came later than the watermark allows and were left out")
     return query

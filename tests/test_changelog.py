@@ -1,6 +1,11 @@
 """The streaming changelog sink: a retried micro-batch replaces its own output, and the current
 view takes each key from its latest batch."""
 
+from types import SimpleNamespace
+
+import pytest
+
+from tablewise.streaming import changelog
 from tablewise.streaming.changelog import all_rows, changelog_writer, current_rows
 
 
@@ -22,3 +27,26 @@ def test_prepare_step_sees_the_batch_id(spark, tmp_path):
     write = changelog_writer(sink, lambda batch, batch_id: batch.withColumn("seen", F.lit(batch_id)))
     write(spark.createDataFrame([("A", 1)], "k string, v long"), 7)
     assert [tuple(r) for r in all_rows(spark, sink).collect()] == [("A", 1, 7)]
+
+
+class _LongQuery:
+    """Stands in for a query of 300 batches that remembers the last hundred."""
+
+    done = 0
+
+    def awaitTermination(self, timeout):
+        self.done += 60
+        return self.done == 300
+
+    @property
+    def recentProgress(self):
+        late = lambda batch: SimpleNamespace(numRowsDroppedByWatermark=7 if batch == 20 else 0)
+        return [SimpleNamespace(batchId=i, stateOperators=[late(i)]) for i in range(max(0, self.done - 100), self.done)]
+
+    def exception(self):
+        return None
+
+
+def test_late_rows_of_early_batches_raise_an_error():
+    with pytest.raises(RuntimeError, match="^7 rows"):
+        changelog.run(_LongQuery())

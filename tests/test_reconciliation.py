@@ -8,6 +8,9 @@ import pytest
 from table_rows import folder
 from tablewise.plans import catalog
 from tablewise.sources import reconciliation
+from tablewise.sources.games import load_games
+from tablewise.sources.sales import load_sales
+from tablewise.sources.spend import load_accounts
 from tablewise.sources.tables import SCHEMAS
 
 DAY, NOW = dt.date(2016, 1, 4), dt.datetime(2018, 1, 1)
@@ -45,3 +48,16 @@ def test_lost_rows_are_reported(spark, tmp_path, monkeypatch, caplog):
     with caplog.at_level(logging.WARNING):
         reconciliation.reconcile_loads(spark, str(tmp_path))
     assert [r.getMessage() for r in caplog.records if r.name == reconciliation.__name__] == ["staff_sales: 2 rows were delivered, but 1 are accounted for"]
+
+
+def test_load_jobs_write_the_accepted_rows(spark, tmp_path):
+    for name in ("staff_sales", "spend_accounts", "game_scores"):
+        spark.createDataFrame(CASES[name][0], SCHEMAS[name]).write.parquet(f"{tmp_path}/raw/{name}.parquet")
+    raw, out = f"{tmp_path}/raw", f"{tmp_path}/clean"
+    read = lambda path: sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert read(load_sales(spark, raw, out)["clean"]) == [(1, "ABCD", None, 5), (2, "ABCD", "Ann", None)]
+    games = spark.read.parquet(load_games(spark, raw, out)["clean"]).select("score_id", "player", "game_no", "score").collect()
+    assert sorted(map(tuple, games)) == [(3, "p", 2, None), (7, "p", 1, 51)]
+    accounts = load_accounts(spark, raw, out)
+    assert read(accounts["clean"]) == CASES["spend_accounts"][0][:1]
+    assert {r["account_id"]: r["reason"] for r in spark.read.parquet(accounts["quarantine"]).collect()} == {2: "invalid channel", 3: "negative spend"}
