@@ -58,7 +58,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur elsewhere."""
     cut = passages.remove_repeats(spark, _table(spark, folder, "documents"))
     n_bytes = F.length("data").cast("long")
-    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.length("kept").cast("long").alias("n_kept"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
