@@ -16,7 +16,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,10 +127,10 @@ def _anchor_rows(length: int):
                 last = owner[-1], at[-1]
                 owner, at, hashes = owner[new], at[new], hashes[new]
                 around = [texts[i][max(0, p - reach):p + length] for i, p in zip(owner.tolist(), at.tolist())]
-                digests = b"".join(blake2b(a, digest_size=8).digest() for a in around)
-                columns = [at, np.minimum(at, reach), np.array([len(a) for a in around], np.int64), hashes, np.frombuffer(digests, np.int64)]
-                yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(owner)) for c in ("id", "version")] + [pa.array(c) for c in columns],
-                                                 ["id", "version", "at", "before", "n_around", "anchor", "around"])
+                # Near the start of a text, the anchor's place within its surroundings counts too.
+                digests = b"".join(blake2b(a, digest_size=8, salt=min(p, reach).to_bytes(8, "little")).digest() for a, p in zip(around, at.tolist()))
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(owner)), pa.array(at), pa.array(hashes), pa.array(np.frombuffer(digests, np.int64))],
+                                                 ["doc", "at", "anchor", "around"])
     return rows
 
 
@@ -243,19 +243,23 @@ def _group_rows(length: int):
             if found:
                 i, low, high = (np.array(x) for x in zip(*found))
                 at = batch.column("at").to_numpy()[i]
-                yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(i)) for c in ("id", "version")] + [pa.array(at - high), pa.array(at - low + length)],
-                                                 ["id", "version", "start", "stop"])
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(i)), pa.array(at - high), pa.array(at - low + length)],
+                                                 ["doc", "start", "stop"])
     return rows
 
 
-def _same_document(a: DataFrame, b: DataFrame) -> Column:
-    return a["id"].eqNullSafe(b["id"]) & (a["version"] == b["version"])
+def _with_surroundings(places: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Add to each place ``data``, the bytes that strings around its anchor can cover, and ``before``,
+    how many of them precede the anchor."""
+    before = F.least("at", F.lit(length - length // 4))
+    around = F.substring("data", (F.col("at") - before + 1).cast("int"), (before + length).cast("int"))
+    return places.join(texts, "doc").select("doc", "at", before.alias("before"), "anchor", around.alias("data"))
 
 
 def _sorted_groups(places: DataFrame, length: int) -> DataFrame:
-    columns = places.select("id", "version", "at", "before", "anchor", "data")
+    columns = places.select("doc", "at", "before", "anchor", "data")
     return columns.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _group_rows(length), places.select("id", "version", F.col("at").alias("start"), F.col("at").alias("stop")).schema)
+        _group_rows(length), places.select("doc", F.col("at").alias("start"), F.col("at").alias("stop")).schema)
 
 
 def _crowded_groups(spark: SparkSession, places: DataFrame, length: int, group_size: int) -> DataFrame:
@@ -271,17 +275,17 @@ def _crowded_groups(spark: SparkSession, places: DataFrame, length: int, group_s
         half = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
         halves = F.array(F.struct(F.col("low").alias("low"), half.alias("high")), F.struct((half + 1).alias("low"), F.col("high").alias("high")))
         rows = rest.withColumn("range", F.explode(halves)).filter(F.col("before") >= F.col("range.low"))
-        rows = rows.select("id", "version", "at", "anchor", "range.low", "range.high", F.least("before", "range.high").alias("reach"), "before", "data")
+        rows = rows.select("doc", "at", "anchor", "range.low", "range.high", F.least("before", "range.high").alias("reach"), "before", "data")
         every = F.substring("data", (F.col("before") - F.col("reach") + 1).cast("int"), (F.col("reach") - F.col("low") + length).cast("int"))
-        rows = rows.select("id", "version", "at", "anchor", "low", "high", F.col("reach").alias("before"), every.alias("data"))
+        rows = rows.select("doc", "at", "anchor", "low", "high", F.col("reach").alias("before"), every.alias("data"))
         rows = rows.filter((F.length("data") >= length) & (F.length("data") - F.col("before") >= length - F.col("high")))
         shared = F.substring("data", (F.col("before") - F.col("low") + 1).cast("int"), length - F.col("high") + F.col("low"))
         rows = stored(spark, rows.withColumns({"anchor": F.xxhash64("anchor", "low", shared), "around": F.xxhash64("data")}), "crowded")
         kind = ["anchor", "before", "around"]
-        kinds = rows.groupBy(*kind, "low", "high").agg(F.count("*").alias("n"), F.min(F.struct("id", "version", "at", "data")).alias("one"))
+        kinds = rows.groupBy(*kind, "low", "high").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "data")).alias("one"))
         sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
         same = rows.join(kinds.filter("n > 1").select(*kind), kind)
-        spans.append(same.select("id", "version", (F.col("at") - F.col("before")).alias("start"), (F.col("at") - F.col("before") + F.length("data")).alias("stop")))
+        spans.append(same.select("doc", (F.col("at") - F.col("before")).alias("start"), (F.col("at") - F.col("before") + F.length("data")).alias("stop")))
         rows = stored(spark, kinds.join(sizes.filter("kinds > 1"), "anchor").select("one.*", "before", "anchor", "low", "high", "kinds"), "crowded")
         spans.append(_sorted_groups(rows.filter(F.col("kinds") <= group_size), length))
         rest = rows.filter(F.col("kinds") > group_size)
@@ -290,24 +294,29 @@ def _crowded_groups(spark: SparkSession, places: DataFrame, length: int, group_s
 
 
 def repeated_spans(spark: SparkSession, texts: DataFrame, length: int, group_size: int = GROUP_SIZE) -> DataFrame:
-    """Spans (id, version, start, stop) that cover each ``length``-byte string that occurs again.
-
-    ``texts`` has id, version and binary data; id and version together name a text."""
-    marks = stored(spark, texts.mapInArrow(_anchor_rows(length), texts.select("id", "version", *(F.lit(0).cast("long").alias(c) for c in ("at", "before", "n_around", "anchor", "around"))).schema), "anchors")
-    kind = ["anchor", "before", "n_around", "around"]
-    kinds = marks.groupBy(*kind).agg(F.count("*").alias("n"), F.min(F.struct("id", "version", "at")).alias("one"))
-    groups = kinds.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).filter("total > 1")
-    kinds = stored(spark, kinds.join(groups, "anchor"), "places")
+    """Spans (doc, start, stop) that cover each ``length``-byte string that occurs again. A span at the end
+    of a text may reach beyond it.
+
+    ``texts`` has binary data and ``doc``, which names a text and is never null."""
+    places = texts.select("doc", *(F.lit(0).cast("long").alias(c) for c in ("at", "anchor", "around")))
+    marks = stored(spark, texts.mapInArrow(_anchor_rows(length), places.schema), "anchors")
+    # Most anchors occur once. Only their hashes are counted; the places of the others go on.
+    again = stored(spark, marks.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor"), "repeated")
+    marks = stored(spark, marks.join(again, "anchor", "left_semi"), "places")
+    kind = ["anchor", "around"]
+    kinds = stored(spark, marks.groupBy(*kind).agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("one")), "kinds")
     # Places with the same bytes all around repeat as a whole.
     same = marks.join(kinds.filter("n > 1").select(*kind), kind)
-    spans = same.select("id", "version", (F.col("at") - F.col("before")).alias("start"), (F.col("at") - F.col("before") + F.col("n_around")).alias("stop"))
+    start = F.greatest(F.col("at") - (length - length // 4), F.lit(0))
+    spans = same.select("doc", start.alias("start"), (F.col("at") + length).alias("stop"))
     # Of the others, one of each kind is compared with the rest of its group.
-    asked = kinds.filter("kinds > 1").select("one.*", "before", "n_around", "anchor", "kinds")
-    around = F.substring("data", (F.col("at") - F.col("before") + 1).cast("int"), F.col("n_around").cast("int"))
-    places = asked.join(texts, _same_document(asked, texts)).select(asked["id"], asked["version"], "at", "before", "anchor", "kinds", around.alias("data"))
-    spans = spans.union(_sorted_groups(places.filter(F.col("kinds") <= group_size), length))
-    if not kinds.filter(F.col("kinds") > group_size).isEmpty():
-        spans = spans.union(_crowded_groups(spark, places.filter(F.col("kinds") > group_size), length, group_size))
+    groups = stored(spark, kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "groups")
+    in_groups = lambda which: kinds.join(groups.filter(which).select("anchor"), "anchor").select("one.*", "anchor")
+    spans = spans.union(_sorted_groups(_with_surroundings(in_groups(F.col("kinds") <= group_size), texts, length), length))
+    if not groups.filter(F.col("kinds") > group_size).isEmpty():
+        # As a table of its own its size is known, so that Spark moves all texts again only if it is large.
+        crowded = stored(spark, in_groups(F.col("kinds") > group_size), "crowded")
+        spans = spans.union(_crowded_groups(spark, _with_surroundings(crowded, texts, length), length, group_size))
     return spans
 
 
@@ -319,7 +328,7 @@ def _cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
     kept, removed = [], []
     for text, found in zip(data, spans):
         runs, at, rest = [], 0, []
-        for start, stop in sorted((s["start"], s["stop"]) for s in found):
+        for start, stop in sorted((s["start"], min(s["stop"], len(text))) for s in found):
             if runs and start <= runs[-1][1]:
                 runs[-1][1] = max(runs[-1][1], stop)
             else:
@@ -343,10 +352,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400, id_c
     An empty table gives none."""
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col))
-    whole = docs.select(F.col(id_col).alias("id"), F.xxhash64(data).alias("version"), data.alias("data"), row.alias("row"))
-    texts = whole.select("id", "version", "data")
-    spans = repeated_spans(spark, texts, length, group_size)
-    found = spans.groupBy("id", "version").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
-    cut = whole.join(found, _same_document(whole, found), "left").select(
-        whole["id"].alias(id_col), "row", "data", _cut("data", F.coalesce("found", F.array().cast(_SPANS))).alias("cut"))
+    # Structs with equal fields are equal, null ids included.
+    doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(data).alias("version"))
+    whole = docs.select(doc.alias("doc"), data.alias("data"), row.alias("row"))
+    spans = repeated_spans(spark, whole.select("doc", "data"), length, group_size)
+    found = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("found"))
+    cut = whole.join(found, "doc", "left").select(
+        F.col("doc.id").alias(id_col), "row", "data", _cut("data", F.coalesce("found", F.array().cast(_SPANS))).alias("cut"))
     return cut.select(id_col, "data", "cut.spans", "cut.kept", "row")
