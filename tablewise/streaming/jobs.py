@@ -28,10 +28,10 @@ VISIT_LATENESS = "41 days"
 
 
 def _start(df: DataFrame, name: str, sink: str, checkpoint: str, available_now: bool,
-           output_mode: str = "update", prepare=None) -> StreamingQuery:
+           output_mode: str = "update", prepare=None, keys: list[str] | None = None) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(sink, prepare)))
+              .foreachBatch(changelog_writer(sink, prepare, keys)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -44,7 +44,7 @@ def start_quote_yearly_max(spark: SparkSession, source: str, sink: str, checkpoi
     maxima = bars.groupBy("symbol", F.year("trade_date").alias("year")).agg(
         F.max("high").alias("max_high"), F.max("close").alias("max_close"),
         F.max("volume").alias("max_volume"))
-    return _start(maxima, "quote_yearly_max", sink, checkpoint, available_now)
+    return _start(maxima, "quote_yearly_max", sink, checkpoint, available_now, keys=["symbol", "year"])
 
 
 def start_company_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -54,7 +54,7 @@ def start_company_totals(spark: SparkSession, source: str, sink: str, checkpoint
     totals = sales.groupBy("company").agg(
         F.count("*").alias("n_rows"), F.coalesce(F.sum("amount"), F.lit(0)).alias("sum_amount"),
         F.max("sale_id").alias("max_sale_id"))
-    return _start(totals, "company_totals", sink, checkpoint, available_now)
+    return _start(totals, "company_totals", sink, checkpoint, available_now, keys=["company"])
 
 
 def clean_visit_stream(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -77,7 +77,7 @@ def start_hourly_clicks(spark: SparkSession, source: str, sink: str, checkpoint:
               .agg(F.count("*").alias("visits"),
                    F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
               .select(F.col("w.start").alias("window_start"), "visits", "clicks"))
-    return _start(hourly, "hourly_clicks", sink, checkpoint, available_now)
+    return _start(hourly, "hourly_clicks", sink, checkpoint, available_now, keys=["window_start"])
 
 
 def start_click_scoring(spark: SparkSession, source: str, model_path: str, sink: str,
@@ -158,7 +158,7 @@ def start_score_record_breaks(spark: SparkSession, source: str, sink: str, check
 
     scores = parquet_arrivals(spark, source, GAME_SCORES, files_per_batch)
     return _start(scores, "score_record_breaks", sink, checkpoint, available_now,
-                  output_mode="append", prepare=recompute)
+                  output_mode="append", prepare=recompute, keys=["player"])
 
 
 # Shards of the received-row history of the record-break stream.

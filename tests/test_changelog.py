@@ -50,3 +50,36 @@ class _LongQuery:
 def test_late_rows_of_early_batches_raise_an_error():
     with pytest.raises(RuntimeError, match="^7 rows"):
         changelog.run(_LongQuery())
+
+
+def _rows(spark, sink):
+    return sorted(map(tuple, current_rows(spark, sink, ["k"]).collect()))
+
+
+def test_log_of_many_batches_keeps_a_bounded_number_of_folders(spark, tmp_path):
+    sink, want = tmp_path / "sink", {}
+    write = changelog_writer(str(sink), keys=["k"], every=3)
+    for batch_id in range(20):
+        rows = [] if batch_id in (0, 1, 7) else [(batch_id % 5, batch_id), (100 + batch_id, None)]
+        batch = spark.createDataFrame(rows, "k long, v long").coalesce(1)
+        write(batch, batch_id)
+        if batch_id in (5, 12):
+            write(batch, batch_id)       # the same batch again, as after a failure
+        want |= dict(rows)
+        assert _rows(spark, str(sink)) == sorted(want.items())
+    assert len(list(sink.glob("part=*"))) == 2 * 3 + 3
+
+
+def test_unfinished_snapshot_is_not_trusted(spark, tmp_path):
+    sink = tmp_path / "sink"
+    write = changelog_writer(str(sink), keys=["k"], every=2)
+    for batch_id in range(4):
+        write(spark.createDataFrame([(batch_id, 1), (9, batch_id)], "k long, v long").repartition(2, "k"), batch_id)
+    # As if the job had stopped while it moved the files of its last snapshot into place.
+    for file in sorted(sink.glob("part=snapshot-1/batch_id=3/*.parquet"))[1:] or sink.glob("part=snapshot-1/batch_id=3/*.parquet"):
+        file.unlink()
+    want = [(0, 1), (1, 1), (2, 1), (3, 1), (9, 3)]
+    assert _rows(spark, str(sink)) == want
+    write(spark.createDataFrame([(3, 1), (9, 3)], "k long, v long"), 3)
+    write(spark.createDataFrame([(9, 4)], "k long, v long"), 4)
+    assert _rows(spark, str(sink)) == want[:-1] + [(9, 4)]
