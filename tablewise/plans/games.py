@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.stats import share
+from ..functions.time import utc_date
 from ..operators.series import DEFAULT_BUCKET_WIDTH, gap_runs, order_bucket, record_breaks
 from ..sources.games import COLUMNS, resolve_series
 from ..sources.tables import read_table
@@ -68,6 +70,28 @@ def top_players(spark: SparkSession, folder: str, n: int = 100, min_games: int =
                     "best", "new_highs", "new_lows"))
 
 
+def player_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Players grouped by the month of their first game, and how many of each group play in every month from
+    then to the latest of all games, months without players included.
+
+    Games are counted by player and month first, so a player with millions of games is a few rows from then on."""
+    month = F.trunc(utc_date("played_at"), "month").alias("active_month")
+    monthly = series(spark, folder).groupBy("player", month).agg(F.count("*").alias("games"))
+    cohort = F.min("active_month").over(Window.partitionBy("player"))
+    active = monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", "active_month").agg(
+        F.count("*").alias("active_players"), F.sum("games").alias("games"))
+    # From here on there is one row per pair of months.
+    latest = F.max("active_month").over(Window.partitionBy())
+    months = F.explode(F.expr("sequence(cohort_month, latest, interval 1 month)"))
+    grid = (active.withColumn("latest", latest).filter("cohort_month = active_month")
+            .select("cohort_month", F.col("active_players").alias("cohort_players"), months.alias("active_month")))
+    return grid.join(active, ["cohort_month", "active_month"], "left").select(
+        "cohort_month", "active_month",
+        F.months_between("active_month", "cohort_month").cast("int").alias("months_since"), "cohort_players",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("active_players", "games")],
+        share(F.coalesce("active_players", F.lit(0)), "cohort_players").alias("retained"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named game_scores.
 
 RESOLVED_SERIES_SQL = """
@@ -120,3 +144,15 @@ SELECT CAST(k.place AS INTEGER) AS place, k.player, k.games, k.mean_score, k.bes
 FROM k JOIN ({_BREAKS_SQL}) b USING (player)
 WHERE k.place <= 100
 """
+
+PLAYER_RETENTION_SQL = f"""
+WITH g AS (SELECT player, CAST(date_trunc('month', timezone('UTC', played_at)) AS DATE) AS m FROM ({GAME_SCORE_LOAD_SQL}) s),
+     c AS (SELECT player, min(m) AS cohort FROM g GROUP BY 1),
+     n AS (SELECT cohort, count(*) AS players FROM c GROUP BY 1),
+     a AS (SELECT cohort, m, count(DISTINCT player) AS players, count(*) AS games FROM g JOIN c USING (player) GROUP BY 1, 2),
+     t AS (SELECT cohort, players, CAST(unnest(generate_series(cohort, (SELECT max(m) FROM g), INTERVAL 1 MONTH)) AS DATE) AS m FROM n)
+SELECT t.cohort AS cohort_month, t.m AS active_month, CAST(date_diff('month', t.cohort, t.m) AS INTEGER) AS months_since,
+       t.players AS cohort_players, coalesce(a.players, 0) AS active_players, coalesce(a.games, 0) AS games,
+       coalesce(a.players, 0) / t.players AS retained
+FROM t LEFT JOIN a ON a.cohort = t.cohort AND a.m = t.m
+"""

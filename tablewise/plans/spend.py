@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.stats import keyed_uniform
+from ..operators import classify
 from ..operators.correlation import correlation_rows
 from ..operators.kmeans import assign, cluster_summary, k_sweep, kmeans_clusters, point_array
 from ..operators.ranks import quantiles
 from ..session import checkpoint_root
-from ..sources.spend import COLUMNS, SPEND, valid_accounts
+from ..sources.spend import COLUMNS, SPEND, flag_accounts, valid_accounts
 from ..sources.tables import read_table
 
 CATEGORY_LIMIT = 4
 SEGMENT_K = 3
+CHANNEL_SEED, CHANNEL_TRAIN_SHARE = 5, 0.7
 SEED = 1
 
 # Centres given for the fixed-centre cost, in the order fresh, milk, grocery, frozen,
@@ -153,6 +160,42 @@ def spend_outlier_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "account_id", "column_name", "channel", "spend", "lower_limit", "upper_limit")
 
 
+def channel_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with ``features``, the logarithms of their six spends, and ``label``, 1 for channel 2."""
+    logs = array_to_vector(F.array(*[F.log1p(F.col(c).cast("double")) for c in SPEND]))
+    return rows.withColumn("features", logs).withColumn("label", (F.col("channel") == 2).cast("double"))
+
+
+def learn_channels(valid: DataFrame) -> tuple[Model, float | None]:
+    """A model of the sales channel, fitted on about 70 % of the valid accounts chosen by id, and the share of
+    the other accounts whose channel it gets right (None without any)."""
+    rows = channel_vectors(valid).withColumn("u", keyed_uniform("account_id", CHANNEL_SEED))
+    model = classify.fit_persisted(classify.logistic(), rows.filter(F.col("u") < CHANNEL_TRAIN_SHARE), ["label", "features"])
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    return model, model.transform(rows.filter(F.col("u") >= CHANNEL_TRAIN_SHARE)).select(F.avg(right)).first()[0]
+
+
+def account_channel_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely sales channel of accounts that are set aside only because theirs is missing or invalid, with
+    its probability.
+
+    The accuracy on held-out valid accounts is logged. Without valid accounts there is nothing to learn from,
+    and no account is repaired."""
+    flagged = flag_accounts(read_table(spark, folder, "spend_accounts"))
+    sound = F.col("region").isin(1, 2, 3)
+    for c in SPEND:
+        sound = sound & (F.col(c) >= 0)
+    broken = channel_vectors(flagged.filter((F.col("reason") == "invalid channel") & sound))
+    valid = flagged.filter(F.col("reason").isNull())
+    if valid.isEmpty():
+        return spark.createDataFrame([], "account_id bigint, delivered_channel int, predicted_channel int, probability double")
+    model, accuracy = learn_channels(valid)
+    logging.getLogger(__name__).info("Channel of held-out accounts: %s right", accuracy)
+    return model.transform(broken).select(
+        "account_id", F.col("channel").alias("delivered_channel"),
+        (F.col("prediction") + 1).cast("int").alias("predicted_channel"), classify.top_probability().alias("probability"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named spend_accounts.
 
 VALID_ACCOUNTS_SQL = """

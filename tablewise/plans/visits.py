@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import keyed_split_label, keyed_uniform, share
@@ -155,6 +155,33 @@ def rule_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return confusion(scored, "label", "prediction", [0, 1])
 
 
+#: Hours that an hourly count could wait for late visits.
+WAITING_HOURS = [0, 1, 6, 24, 72, 240]
+
+
+def visit_watermark_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits and clicks that an hourly streaming count would lose at different waiting times, and the hours
+    it would get wrong.
+
+    A visit is lost when one from after its hour and the wait was received before it. It is enough to know,
+    for each hour, when the first visit from that hour or a later one came in: one small row per hour."""
+    hour = F.floor(F.unix_micros("visited_at") / F.lit(3_600_000_000)).alias("hour")
+    clean = visits(spark, folder).select(hour, "received_at", "clicked_on_ad")
+    after = lambda wait: Window.partitionBy().orderBy("hour").rangeBetween(1 + wait, Window.unboundedFollowing)
+    closed = clean.groupBy("hour").agg(F.min("received_at").alias("first")).select(
+        "hour", *[F.min("first").over(after(w)).alias(f"closed{w}") for w in WAITING_HOURS])
+    lost = {w: F.coalesce(F.col("received_at") > F.col(f"closed{w}"), F.lit(False)) for w in WAITING_HOURS}
+    hourly = clean.join(closed, "hour").groupBy("hour").agg(
+        F.count("*").alias("visits"), *[F.count_if(c).alias(f"lost{w}") for w, c in lost.items()],
+        *[F.count_if(c & (F.col("clicked_on_ad") == 1)).alias(f"clicks{w}") for w, c in lost.items()])
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    rows = F.array(*[F.struct(F.lit(w).alias("wait_hours"), total(f"lost{w}").alias("lost_visits"),
+                              total(f"clicks{w}").alias("lost_clicks"), F.count_if(F.col(f"lost{w}") > 0).alias("damaged_hours"))
+                     for w in WAITING_HOURS])
+    return hourly.agg(rows.alias("rows"), total("visits").alias("visits")).select(F.inline("rows"), "visits") \
+        .withColumn("lost_share", share("lost_visits", "visits")).drop("visits")
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named ad_visits.
 
 CLEAN_VISITS_SQL = r"""
@@ -268,3 +295,14 @@ SELECT CAST(label AS INTEGER) AS label, CAST(prediction AS INTEGER) AS predictio
        1 - sum(CASE WHEN label = prediction THEN n ELSE 0 END) OVER () / sum(n) OVER () AS error_rate
 FROM c
 """
+
+VISIT_WATERMARK_LOSSES_SQL = f"""
+WITH v AS (SELECT date_trunc('hour', timezone('UTC', visited_at)) AS h, clicked_on_ad,
+                  timezone('UTC', max(visited_at) OVER (ORDER BY received_at GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS latest
+           FROM ({CLEAN_VISITS_SQL}) c),
+     w AS (SELECT unnest([{', '.join(map(str, WAITING_HOURS))}]) AS wait_hours),
+     l AS (SELECT w.wait_hours, v.* FROM w LEFT JOIN v ON v.h + to_hours(w.wait_hours + 1) <= v.latest)
+SELECT wait_hours, count(h) AS lost_visits, count(*) FILTER (WHERE clicked_on_ad = 1) AS lost_clicks,
+       count(DISTINCT h) AS damaged_hours, count(h) / nullif((SELECT count(*) FROM v), 0) AS lost_share
+FROM l GROUP BY wait_hours
+"""

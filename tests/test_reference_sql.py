@@ -4,9 +4,9 @@ regular scale and on the small tables with nulls, repeated rows and repeated key
 import pytest
 
 from table_rows import assert_same_rows, duck_rows, folder, spark_rows
-from tablewise.plans import catalog, games, quotes, sales, spend, vectors, visits
+from tablewise.plans import catalog, games, holdings, quotes, sales, spend, vectors, visits
 
-MODULES = [catalog, quotes, visits, sales, games, spend, vectors]
+MODULES = [catalog, quotes, holdings, visits, sales, games, spend, vectors]
 CASES = [(m, name) for m in MODULES for name in dir(m)
          if name.endswith("_SQL")
          and getattr(getattr(m, name[:-4].lower(), None), "__module__", None) == m.__name__]
