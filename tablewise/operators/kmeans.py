@@ -50,8 +50,10 @@ def cluster_summary(assigned: DataFrame, k: int, point: str | None = None,
 
 def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
                max_iter: int = 20) -> KMeansModel:
-    """Fit Euclidean k-means (k-means|| start, Lloyd steps) on unscaled columns."""
-    data = df.select(array_to_vector(point_array(cols)).alias("features"))
+    """Fit Euclidean k-means (k-means|| start, Lloyd steps) on unscaled columns.
+
+    Rows that hold their ``features`` vector already are used as they are, so persisted ones aren't cached again."""
+    data = df if "features" in df.columns else df.select(array_to_vector(point_array(cols)).alias("features"))
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
 
 
@@ -71,7 +73,7 @@ def k_sweep(df: DataFrame, cols: Sequence[str], ks: Sequence[int], seed: int = 1
     """One clustering per k: (k, cluster, size, centre, cost) rows, k x (max k) values at most.
 
     The points are persisted for the sweep and released after it; each run's summary is k rows."""
-    points = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.select(*cols, array_to_vector(point_array(cols)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = []
         for k in ks:

@@ -62,6 +62,10 @@ def record_flags(df: DataFrame, value: str, order: str, by: Sequence[str],
         "_run_max": F.max(value).over(before),
         "_run_min": F.min(value).over(before),
     })
+    if bucket is None and prior is None:
+        return (windowed.withColumn("new_high", F.coalesce(F.col(value) > F.col("_run_max"), F.lit(False)))
+                .withColumn("new_low", F.coalesce(F.col(value) < F.col("_run_min"), F.lit(False)))
+                .drop("_bucket", "_run_max", "_run_min"))
     # Extremes of all earlier buckets of the series: a partial aggregation per bucket, then a
     # window over the small table of buckets.
     earlier = (Window.partitionBy(*by).orderBy("_bucket")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.stats import keyed_split_label, keyed_uniform
+from ..functions.time import utc_date
 from ..operators import classify
 from ..operators.evaluation import confusion
-from .visits import CLICK_FEATURES, SPLIT_SEED, TRAIN_SHARE, feature_vectors, visits
+from .visits import CLICK_FEATURES, SPLIT_SEED, TRAIN_SHARE, feature_columns, feature_vectors, visits
 
 
 def click_vectors(spark: SparkSession, folder: str, seed: int = SPLIT_SEED,
@@ -143,6 +144,44 @@ def click_model_selection(spark: SparkSession, folder: str, model_path: str | No
     return spark.createDataFrame(rows, "model string, cv_accuracy double, chosen boolean, train_visits bigint, test_visits bigint, test_accuracy double")
 
 
+def backtest_clicks(vectors: DataFrame) -> list[tuple]:
+    """Rows of ``click_model_backtest`` from persisted (month, known, features, label), where ``known`` is the
+    month in which a visit had both happened and been received."""
+    counts = vectors.groupBy("month", "known", "label").count().collect()  # at most two for each pair of months
+    rows, frozen = [], None
+    for month in sorted({r["month"] for r in counts}):
+        seen = {label: sum(r["count"] for r in counts if r["known"] < month and r["label"] == label) for label in (0.0, 1.0)}
+        if not all(seen.values()):
+            continue
+        test = vectors.filter(F.col("month") == F.lit(month))
+        model = classify.logistic().fit(vectors.filter(F.col("known") < F.lit(month)))
+        frozen = frozen or model
+        usual = 1.0 if seen[1.0] > seen[0.0] else 0.0
+        tested = sum(r["count"] for r in counts if r["month"] == month)
+        as_usual = sum(r["count"] for r in counts if r["month"] == month and r["label"] == usual)
+        accuracies = [candidate_accuracy("logistic", m, test) for m in (model, frozen)]
+        rows.append((month, sum(seen.values()), tested, *accuracies, as_usual / tested))
+    return rows
+
+
+def click_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How the click model ages: its accuracy in each month when trained on all visits known before, when kept
+    as it was first trained, and that of always predicting the more frequent outcome.
+
+    Vectors are built once and kept for all fits, one a month."""
+    features, complete = feature_columns()
+    month = lambda at: F.trunc(utc_date(at), "month")
+    vectors = visits(spark, folder).filter(complete).select(
+        month("visited_at").alias("month"), month(F.greatest("visited_at", "received_at")).alias("known"),
+        array_to_vector(features).alias("features"), F.col("clicked_on_ad").cast("double").alias("label"))
+    vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = backtest_clicks(vectors)
+    finally:
+        vectors.unpersist()
+    return spark.createDataFrame(rows, "month date, train_visits bigint, test_visits bigint, retrained_accuracy double, frozen_accuracy double, baseline_accuracy double")
+
+
 def save_click_model(model: Model, path: str) -> str:
     """Persist the fitted model (Spark ML format) and, beside it in ``<path>/feature_order``,
     the names of its weights in order, so a scorer can assemble vectors the same way."""

@@ -45,6 +45,6 @@ def country_reach_windows(spark: SparkSession, folder: str, out_path: str | None
     The daily summaries are kept in ``out_path``, by default ``country_daily_reach`` in the session's
     warehouse folder; earlier ones there are replaced."""
     path = out_path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/country_daily_reach"
-    daily_reach(visits(spark, folder)).write.mode("overwrite").parquet(path)
+    daily_reach(visits(spark, folder, "country", "city", "visited_at")).write.mode("overwrite").parquet(path)
     return rolling_reach(spark.read.parquet(path), 28).withColumnsRenamed(
         {"visits": "visits_28d", "approx_cities": "approx_cities_28d"})

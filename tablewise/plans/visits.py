@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.stats import keyed_split_label, keyed_uniform, share
 from ..functions.text import collapse_ws, shorten
 from ..functions.time import utc_hour, utc_text
-from ..operators.chisq import chi_square_long
+from ..operators.chisq import chi2_p_value, chi_square_long
 from ..operators.correlation import correlation_rows
 from ..operators.evaluation import confusion
 from ..sources.tables import AD_VISITS, read_table
@@ -19,8 +19,8 @@ SPLIT_SEED = 12345
 TRAIN_SHARE = 0.7
 
 
-def visits(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_visits(read_table(spark, folder, "ad_visits"))
+def visits(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return clean_visits(read_table(spark, folder, "ad_visits"), *columns)
 
 
 def ad_visit_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def visit_field_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_click_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Visits, clicks and click-through rate per UTC hour of the day."""
-    return (visits(spark, folder).groupBy(utc_hour("visited_at").alias("hour"))
+    return (visits(spark, folder, "visited_at", "clicked_on_ad").groupBy(utc_hour("visited_at").alias("hour"))
             .agg(F.count("*").alias("visits"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
             .withColumn("click_rate", share("clicks", "visits")))
 
@@ -84,7 +84,8 @@ def hourly_click_rates(spark: SparkSession, folder: str) -> DataFrame:
 def country_click_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per country (NULL is its own group): visits, clicks, rate, mean time on site and age,
     distinct cities. Map-side partial aggregation absorbs a country holding many rows."""
-    return (visits(spark, folder).groupBy("country").agg(
+    columns = ["country", "clicked_on_ad", "daily_time_spent", "age", "city"]
+    return (visits(spark, folder, *columns).groupBy("country").agg(
         F.count("*").alias("visits"),
         F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"),
         F.avg("daily_time_spent").alias("mean_time_spent"),
@@ -97,7 +98,7 @@ def country_click_report(spark: SparkSession, folder: str) -> DataFrame:
 def country_approx_cities(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Per country: exact visits and HyperLogLog++ estimates of distinct cities and headlines,
     all in one aggregation pass."""
-    return visits(spark, folder).groupBy("country").agg(
+    return visits(spark, folder, "country", "city", "ad_topic_line").groupBy("country").agg(
         F.count("*").alias("visits"),
         F.approx_count_distinct("city", rsd).alias("approx_cities"),
         F.approx_count_distinct("ad_topic_line", rsd).alias("approx_headlines"))
@@ -105,7 +106,7 @@ def country_approx_cities(spark: SparkSession, folder: str, rsd: float = 0.02) -
 
 def visit_chi_square_test(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square independence of click outcome and each of age, male and UTC hour."""
-    clean = visits(spark, folder)
+    clean = visits(spark, folder, "age", "male", "visited_at", "clicked_on_ad")
     observations = F.array(
         F.struct(F.lit("age").alias("feature"), F.col("age").cast("double").alias("value")),
         F.struct(F.lit("male").alias("feature"), F.col("male").cast("double").alias("value")),
@@ -135,7 +136,7 @@ def visit_profile_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_click_rates(spark: SparkSession, folder: str, label_width: int = 32) -> DataFrame:
     """Click-through rate per headline (inner white space collapsed), with a short label."""
-    keyed = visits(spark, folder).filter(F.col("ad_topic_line").isNotNull()) \
+    keyed = visits(spark, folder, "ad_topic_line", "clicked_on_ad").filter(F.col("ad_topic_line").isNotNull()) \
         .withColumn("headline", collapse_ws("ad_topic_line"))
     return (keyed.groupBy("headline").agg(
         F.count("*").alias("visits"), F.count_if(F.col("clicked_on_ad") == 1).alias("clicks"))
@@ -147,7 +148,7 @@ def headline_click_rates(spark: SparkSession, folder: str, label_width: int = 32
 def rule_prediction_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts, accuracy and error rate of a fixed rule: predict a click when time on
     site is under 60 or internet usage under 150."""
-    scored = (visits(spark, folder)
+    scored = (visits(spark, folder, "daily_time_spent", "daily_internet_usage", "clicked_on_ad")
               .filter(F.col("daily_time_spent").isNotNull() & F.col("daily_internet_usage").isNotNull())
               .select(F.col("clicked_on_ad").alias("label"),
                       F.when((F.col("daily_time_spent") < 60) | (F.col("daily_internet_usage") < 150), 1)
@@ -166,8 +167,9 @@ def visit_watermark_losses(spark: SparkSession, folder: str) -> DataFrame:
     A visit is lost when one from after its hour and the wait was received before it. It is enough to know,
     for each hour, when the first visit from that hour or a later one came in: one small row per hour."""
     hour = F.floor(F.unix_micros("visited_at") / F.lit(3_600_000_000)).alias("hour")
-    clean = visits(spark, folder).select(hour, "received_at", "clicked_on_ad")
-    after = lambda wait: Window.partitionBy().orderBy("hour").rangeBetween(1 + wait, Window.unboundedFollowing)
+    clean = visits(spark, folder, "visited_at", "received_at", "clicked_on_ad").select(hour, "received_at", "clicked_on_ad")
+    # From the last hour back, so that each minimum is carried on instead of being sought anew.
+    after = lambda wait: Window.partitionBy().orderBy(-F.col("hour")).rangeBetween(Window.unboundedPreceding, -1 - wait)
     closed = clean.groupBy("hour").agg(F.min("received_at").alias("first")).select(
         "hour", *[F.min("first").over(after(w)).alias(f"closed{w}") for w in WAITING_HOURS])
     lost = {w: F.coalesce(F.col("received_at") > F.col(f"closed{w}"), F.lit(False)) for w in WAITING_HOURS}
@@ -182,6 +184,26 @@ def visit_watermark_losses(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("lost_share", share("lost_visits", "visits")).drop("visits")
 
 
+def headline_word_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rate of the visits whose headline has a word against that of the others, for every word, with a
+    chi-square test corrected for the number of words.
+
+    Words are runs of letters, marks, numbers and hyphens, lower-cased, and count once per visit."""
+    clean = visits(spark, folder, "ad_topic_line", "clicked_on_ad").filter("ad_topic_line IS NOT NULL")
+    clicked = F.count_if(F.col("clicked_on_ad") == 1)
+    found = F.array_distinct(F.regexp_extract_all(F.lower("ad_topic_line"), F.lit(r"([\p{L}\p{M}\p{N}-]+)")))
+    words = clean.select("clicked_on_ad", F.explode(found).alias("word")).filter(F.col("word").rlike("[^-]")) \
+        .groupBy("word").agg(F.count("*").alias("visits"), clicked.alias("clicks"))
+    # Both sides are single rows: all visits, and the number of words.
+    totals = clean.agg(F.count("*").alias("all_visits"), clicked.alias("all_clicks")).crossJoin(words.agg(F.count("*").alias("tests")))
+    n, k, v, c = (F.col(name).cast("double") for name in ("all_visits", "all_clicks", "visits", "clicks"))
+    statistic = F.try_divide(n * F.pow(c * (n - k) - (v - c) * k, F.lit(2.0)), v * (n - v) * k * (n - k))
+    tested = words.crossJoin(F.broadcast(totals)).withColumn("statistic", statistic)
+    return tested.select(
+        "word", "visits", "clicks", share("clicks", "visits").alias("click_rate"), F.try_divide(k - c, n - v).alias("other_click_rate"),
+        "statistic", F.when(F.col("statistic").isNotNull(), F.least(F.lit(1.0), chi2_p_value(F.col("statistic"), F.lit(1)) * F.col("tests"))).alias("adjusted_p"))
+
+
 # Reference SQL (DuckDB) for the queries above, over a view named ad_visits.
 
 CLEAN_VISITS_SQL = r"""

@@ -21,12 +21,13 @@ def visit_reject_reason() -> F.Column:
 
 
 def tidy_text(rows: DataFrame) -> DataFrame:
-    """Trimmed text (empty -> NULL) and canonical country spelling; a narrow projection."""
-    return rows.withColumns({
+    """Trimmed text (empty -> NULL) and canonical country spelling of the text columns that are there."""
+    tidied = {
         "ad_topic_line": strip_to_null("ad_topic_line"),
         "city": strip_to_null("city"),
         "country": capitalize_first(strip_to_null("country")),
-    })
+    }
+    return rows.withColumns({c: text for c, text in tidied.items() if c in rows.columns})
 
 
 def tidy_visits(raw: DataFrame) -> DataFrame:
@@ -43,9 +44,15 @@ def split_visits(raw: DataFrame) -> Loaded:
                   rejected=flagged.filter(F.col("reason").isNotNull()))
 
 
-def clean_visits(raw: DataFrame) -> DataFrame:
-    """The valid visits, one per visit_id; invalid ones are left out before the shuffle."""
-    return tidy_visits(raw.filter(visit_reject_reason().isNull())).select(*COLUMNS)
+def clean_visits(raw: DataFrame, *columns: str) -> DataFrame:
+    """The valid visits, one per visit_id; invalid ones are left out before the shuffle.
+
+    With ``columns``, only visit_id and these are returned. As copies are equal in every column, distinct
+    rows then do: they are hashed, where taking one row per visit_id would sort the text columns."""
+    valid = raw.filter(visit_reject_reason().isNull())
+    if columns:
+        return tidy_text(valid.select("visit_id", *columns).distinct())
+    return tidy_visits(valid).select(*COLUMNS)
 
 
 def load_visits(spark: SparkSession, source_folder: str, out_folder: str) -> dict[str, str]:
