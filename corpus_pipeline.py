@@ -15,6 +15,9 @@ from tablewise.llm import language, mixing, packing, passages, simhash
 from tablewise.llm.queries import held_out
 from tablewise.llm.scratch import stored
 
+#: Bytes of a repeated passage. Fifty words are seldom shorter in European languages.
+PASSAGE = 240
+
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; texts that are null or have no letter are rejected.
@@ -41,10 +44,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take 400-byte strings that occur elsewhere out of the texts; documents that lose all text go.
+    """Take passages of about fifty words that occur elsewhere out of the texts; documents that lose all text go.
 
     A character that a cut splits goes as a whole."""
-    cut = passages.remove_repeats(spark, docs)
+    cut = passages.remove_repeats(spark, docs, PASSAGE)
     # Broken characters become U+FFFD; those that the text held before are set aside meanwhile.
     aside, back = [("\x01", "\x01a"), ("\ufffd", "\x01b")], [("\ufffd", ""), ("\x01b", "\ufffd"), ("\x01a", "\x01")]
     swap = lambda text, pairs: reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), pairs, text)

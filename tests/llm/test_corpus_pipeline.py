@@ -41,6 +41,15 @@ def test_cuts_drop_only_the_characters_that_they_split(spark):
     assert cut == {1: f"{a}\ufffd \x01\x01a\x01b", 2: b, 3: ""}
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    a, b, c = _texts(3)
+    shared = " ".join("some made up words of the usual length".split() * 7)[:300]  # over fifty words, made up for the test
+    rows = [(1, f"{a} {shared}", "x", "s"), (2, f"{shared} {b}", "x", "s"), (3, c, "x", "s")]
+    docs = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "length(text) n_chars")
+    cut = {r.doc_id: r.text.strip() for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(shared.split()) > 50 and cut == {1: a, 2: b, 3: c}
+
+
 def test_all_stages_give_token_sequences(spark, tmp_path):
     texts = _texts(60)
     rows = [(i, t, "xx" if i % 2 else "yy", "small" if i < 5 else "large") for i, t in enumerate(texts)]
