@@ -52,8 +52,10 @@ def fit_kmeans(df: DataFrame, cols: Sequence[str], k: int, seed: int = 1,
                max_iter: int = 20) -> KMeansModel:
     """Fit Euclidean k-means (k-means|| start, Lloyd steps) on unscaled columns.
 
-    Rows that hold their ``features`` vector already are used as they are, so persisted ones aren't cached again."""
-    data = df if "features" in df.columns else df.select(array_to_vector(point_array(cols)).alias("features"))
+    Rows that hold their ``features`` vector already keep it. The selection is never a persisted table itself, so
+    Spark ML keeps its own vectors with their norms for the fit and doesn't decode the table's in every step."""
+    features = F.col("features") if "features" in df.columns else array_to_vector(point_array(cols))
+    data = df.select(features.alias("features"))
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from table_rows import folder
+from tablewise.operators import kmeans
 from tablewise.plans import clicks, spend, vectors
 from tablewise.sources.libsvm import dense_array
 
@@ -195,3 +196,13 @@ def test_click_model_is_chosen_without_the_held_out_visits(spark, tmp_path):
     assert next(r[5] for r in again if r[2]) == pytest.approx(1 - best[5])
     path = clicks.save_click_model(model, f"{tmp_path}/model")
     assert [r["feature"] for r in spark.read.parquet(f"{path}/feature_order").orderBy("position").collect()] == clicks.CLICK_FEATURES
+
+
+def test_clustering_persisted_points_keeps_prepared_vectors(spark, monkeypatch):
+    seen, fit = [], kmeans.KMeans.fit
+    monkeypatch.setattr(kmeans.KMeans, "fit", lambda self, data: seen.append(data.storageLevel) or fit(self, data))
+    points = spark.createDataFrame([(float(i % 2 * 100 + i), 1.0) for i in range(20)], "x double, y double")
+    rows = kmeans.k_sweep(points, ["x", "y"], [2])
+    assert sorted(r[2] for r in rows) == [10, 10]
+    # Spark ML prepares and keeps vectors only for data that isn't persisted itself.
+    assert [(level.useMemory, level.useDisk) for level in seen] == [(False, False)]
