@@ -44,6 +44,24 @@ def test_suffix_order_sorts_both_ways():
         assert [texts[i] for i in order] == [t for g in range(8) for t in sorted((t for t, h in zip(texts, groups) if h == g), key=key)]
 
 
+def test_large_groups_give_one_row_per_run_of_starts():
+    # Every text shares its first byte with some texts and its last byte with others, and all between with all.
+    length, anchor = 40, "anchor of ten".encode()[:10]
+    texts = [bytes([a]) + b"l" * 29 + anchor + b"r" * 29 + bytes([b]) for a in range(20) for b in range(20)]
+    before, groups = np.full(400, 30), np.zeros(400, np.int64)
+    found = passages.repeated_starts(texts, before, groups, length)
+    assert sorted(found) == [(i, 0, 30) for i in range(400)]
+    # Other bytes in the middle part some texts, so that only nearer or farther starts repeat.
+    rng = random.Random(3)
+    texts = list({bytes(rng.choices(b"xy", k=3)) + b"l" * 12 + bytes(rng.choices(b"xyz", k=15)) + anchor + bytes(rng.choices(b"xy", k=5)) + b"r" * 20
+                  + bytes(rng.choices(b"xyz", k=5)) for _ in range(60)} | {text[:45] + bytes([c]) * 25 for text in texts[:9] for c in b"rs"})
+    before, groups = np.full(len(texts), 30), np.zeros(len(texts), np.int64)
+    counts = [Counter(t[30 - back:30 - back + length] for t in texts) for back in range(31)]
+    want = {(i, back) for i, t in enumerate(texts) for back in range(31) if counts[back][t[30 - back:30 - back + length]] > 1}
+    found = passages.repeated_starts(texts, before, groups, length)
+    assert {(i, back) for i, low, high in found for back in range(low, high + 1)} == want
+
+
 def test_removal_equals_all_strings(spark, monkeypatch):
     for seed, length, block, size in ((1, 40, 1 << 20, 8192), (2, 24, 256, 5)):  # small limits cut texts and split groups
         monkeypatch.setattr(passages, "BLOCK", block)
