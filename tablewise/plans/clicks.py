@@ -97,6 +97,8 @@ CANDIDATES = {"boosted_trees": classify.boosted_trees, "forest": classify.random
               "linear_svm": classify.linear_svm, "logistic": classify.logistic, "tree": classify.decision_tree}
 TREES = {"boosted_trees", "forest", "tree"}
 FOLDS, FOLD_SEED = 3, 97
+#: Rows that one task of a fit reads.
+PORTION = 250_000
 
 
 def fit_candidate(kind: str, train: DataFrame) -> Model:
@@ -111,6 +113,15 @@ def candidate_accuracy(kind: str, model: Model, rows: DataFrame) -> float | None
     return model.transform(rows).select(F.avg((prediction == F.col("label")).cast("double"))).first()[0]
 
 
+def portioned(rows: DataFrame, size: int = PORTION) -> DataFrame:
+    """Persisted ``rows`` in fewer partitions: about ``size`` rows in each, but three partitions for each core.
+
+    Training reads its rows hundreds of times and starts one task per partition each time; after a shuffle
+    most of these would hold next to nothing."""
+    parts = max(3 * rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // size))
+    return rows.coalesce(parts) if rows.rdd.getNumPartitions() > parts else rows
+
+
 def select_click_model(vectors: DataFrame) -> tuple[list[tuple], Model]:
     """Rows of ``click_model_selection`` from ``click_vectors``, and the chosen model.
 
@@ -119,7 +130,8 @@ def select_click_model(vectors: DataFrame) -> tuple[list[tuple], Model]:
     folds = vectors.withColumn("fold", F.floor(keyed_uniform("visit_id", FOLD_SEED) * FOLDS).cast("int"))
     data = folds.select("label", "features", "fold", "split").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train, test = data.filter("split = 'train'"), data.filter("split = 'test'")
+        dealt = portioned(data)
+        train, test = dealt.filter("split = 'train'"), dealt.filter("split = 'test'")
         means = {}
         for kind in CANDIDATES:
             scores = [candidate_accuracy(kind, fit_candidate(kind, train.filter(F.col("fold") != fold)), train.filter(F.col("fold") == fold))
@@ -176,7 +188,7 @@ def click_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
         array_to_vector(features).alias("features"), F.col("clicked_on_ad").cast("double").alias("label"))
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows = backtest_clicks(vectors)
+        rows = backtest_clicks(portioned(vectors))
     finally:
         vectors.unpersist()
     return spark.createDataFrame(rows, "month date, train_visits bigint, test_visits bigint, retrained_accuracy double, frozen_accuracy double, baseline_accuracy double")

@@ -181,6 +181,15 @@ def test_forest_votes_match_each_tree(spark):
             assert mine["predicted_label"] == float(labels[counts.index(max(counts))])
 
 
+def test_training_rows_fill_their_partitions(spark):
+    rows = spark.range(1000).repartition(200)
+    for size, parts in ((5000, 3 * spark.sparkContext.defaultParallelism), (25, 40)):
+        dealt = clicks.portioned(rows, size)
+        counts = dealt.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        assert len(counts) == parts and max(counts) <= 1000 / parts * 1.5
+        assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+
+
 def test_click_model_is_chosen_without_the_held_out_visits(spark, tmp_path):
     vectors = clicks.click_vectors(spark, folder("sf0.001"))
     rows, model = clicks.select_click_model(vectors)
